@@ -456,7 +456,8 @@ def referral_report(publishers: DataFrame, links: DataFrame, referrals: DataFram
     clicks = F.coalesce(F.col("c"), F.lit(0))
     if strict:
         postings = F.greatest(F.coalesce(F.col("postings"), F.lit(0)), F.lit(1))
-        earnings = earnings * F.greatest(links_created, F.lit(1))
+        # keep products within 38 digits so the nine money decimals survive
+        earnings = earnings.cast(MONEY) * F.greatest(links_created, F.lit(1)).cast("decimal(10,0)")
         links_created = links_created * postings
         clicks = clicks * postings
     return joined.select(
