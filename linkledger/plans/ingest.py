@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkledger.operators import clicks as C
 from linkledger.operators import ledgers as G
-from linkledger.session import shared_dir
+from linkledger.session import ensure_checkpoint_dir, shared_dir
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import Tables, load_tables
 
@@ -45,6 +45,7 @@ def clicks_of(decided: DataFrame, keep_code: bool = False) -> DataFrame:
 
 def post_batch(t: Tables, requests: DataFrame, out: str, batch_id: str) -> None:
     """Price one batch of hits and write every output for ``batch_id``."""
+    ensure_checkpoint_dir(t.spark)
     decided = decided_hits(t, requests).checkpoint(eager=True)
     clicks = clicks_of(decided, keep_code=True).cache()
     tag = F.lit(str(batch_id)).alias("batch_id")

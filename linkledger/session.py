@@ -49,5 +49,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         base = tempfile.mkdtemp(prefix="linkledger-ckpt-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    path = os.path.join(base, *parts)
-    return path
+    return os.path.join(base, *parts) if parts else base
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder, configured from ``spark.checkpoint.dir``."""
+    base = shared_dir(spark)
+    spark.sparkContext.setCheckpointDir(base)
+    return base
