@@ -163,3 +163,185 @@ def link_bulk_actions_job(spark: SparkSession, location: str, out: str | None =
     target = out or shared_dir(spark, "linkledger", "link_bulk_actions")
     write_parquet(snapshot, os.path.join(target, "short_links"))
     return outcome
+
+
+# --------------------------------------------------------------------------- codes and imports
+
+CODE_LENGTH = 8
+URL_PATTERN = r"(?s)^[A-Za-z][A-Za-z0-9+.\-]*:.+\z"
+FREE_LINK_QUOTA = 100
+
+
+def assign_codes(wanted: DataFrame, taken: DataFrame, seed: str = "0") -> DataFrame:
+    """Give each ``call_id`` in ``wanted`` an 8-hex-digit code unused by ``taken`` and by each other.
+
+    Candidates come from a seeded hash of (seed, call id, attempt); a candidate
+    that is taken, or that several calls drew (the lowest call keeps it), is
+    drawn again with the next attempt.  The loop ends when every call has a
+    code; with 32-bit codes collisions are rare, so it usually ends at once.
+    """
+    from linkledger.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(wanted.sparkSession)
+    used = taken.select(F.col("short_code").alias("code")).filter(F.col("code").isNotNull()).distinct()
+    pending = wanted.select("call_id").distinct().checkpoint()
+    assigned = None
+    attempt = 0
+    while True:
+        cand = pending.withColumn("code", F.substring(F.sha2(F.concat_ws(
+            ":", F.lit(str(seed)), F.col("call_id").cast("string"), F.lit(str(attempt))), 256), 1, CODE_LENGTH))
+        blocked = used if assigned is None else used.unionByName(assigned.select("code"))
+        free = cand.join(blocked, "code", "left_anti")
+        winners = free.groupBy("code").agg(F.min("call_id").alias("call_id"))
+        assigned = (winners if assigned is None else assigned.unionByName(winners)).checkpoint()
+        pending = pending.join(assigned, "call_id", "left_anti").checkpoint()
+        if pending.limit(1).count() == 0:
+            return assigned.select("call_id", F.col("code").alias("short_code"))
+        attempt += 1
+
+
+def _shorten_calls(api_calls: DataFrame) -> DataFrame:
+    return calls(api_calls, "POST", r"^/api/shorten\z")
+
+
+def assign_codes_job(spark: SparkSession, location: str, seed: str = "0") -> DataFrame:
+    """Codes for every single-link creation call that asks for no alias."""
+    t = load_tables(spark, location)
+    reqs = _shorten_calls(t.api_calls)
+    alias = J.text(F.col("v"), "alias")
+    wanted = reqs.filter(J.is_object(F.col("v")) & (alias.isNull() | (alias == "")))
+    return assign_codes(wanted, t.short_links, seed)
+
+
+def _import_rows(api_calls: DataFrame, links: DataFrame, publishers: DataFrame) -> DataFrame:
+    """One row per submitted URL with every check that needs no request history."""
+    single = _shorten_calls(api_calls)
+    v = F.col("v")
+    single_rows = single.select(
+        "call_id", "ts", "user_id", F.lit(0).alias("item"), F.lit(False).alias("mass"), F.lit(1).alias("n"),
+        J.is_object(v).alias("ok_body"), J.text(v, "url").alias("url"), J.text(v, "url").alias("original_url"),
+        J.text(v, "alias").alias("alias"), J.text(v, "expiresAt").alias("expires"))
+    mass = calls(api_calls, "POST", r"^/api/mass-shorten\z")
+    urls = F.try_variant_get(F.col("v"), "$.urls", "array<string>")
+    good = J.is_object(F.col("v")) & J.field_type(F.col("v"), "urls").startswith("ARRAY<") & (F.size(urls) > 0)
+    mass_t = mass.select("call_id", "ts", "user_id", F.coalesce(good, F.lit(False)).alias("ok_body"),
+                         F.when(good, urls).alias("urls"))
+    mass_rows = mass_t.select(
+        "call_id", "ts", "user_id", F.lit(True).alias("mass"),
+        F.coalesce(F.size("urls"), F.lit(1)).alias("n"), "ok_body",
+        F.posexplode_outer("urls").alias("item", "url")).select(
+        "call_id", "ts", "user_id", F.coalesce(F.col("item"), F.lit(0)).alias("item"), "mass", "n", "ok_body",
+        "url", F.trim(F.col("url")).alias("original_url"), F.lit(None).cast("string").alias("alias"),
+        F.lit(None).cast("string").alias("expires"))
+    rows = single_rows.unionByName(mass_rows)
+    owned = links.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("owned0"))
+    premium = publishers.select(F.col("id").alias("user_id"), F.col("is_premium").alias("_premium"))
+    existing_codes = links.select(F.col("short_code").alias("alias")).distinct().withColumn("_alias_exists", F.lit(True))
+    expires = F.col("expires")
+    has_expiry = expires.isNotNull() & (expires != "")
+    iso = expires.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z")
+    return (rows.join(owned, "user_id", "left").join(premium, "user_id", "left")
+            .join(existing_codes, "alias", "left")
+            .select("call_id", "ts", "item", "mass", "n", "ok_body", "original_url", "alias",
+                    F.coalesce(F.col("user_id"), F.lit(-1)).alias("key"),
+                    F.col("user_id").isNotNull().alias("has_user"),
+                    F.coalesce(F.col("owned0"), F.lit(0)).alias("owned0"),
+                    F.coalesce(F.col("_premium"), F.lit(False)).alias("premium"),
+                    F.coalesce(F.trim(F.col("url")).rlike(URL_PATTERN), F.lit(False)).alias("url_ok"),
+                    (F.col("alias").isNotNull() & (F.col("alias") != "")).alias("has_alias"),
+                    F.coalesce(F.col("_alias_exists"), F.lit(False)).alias("alias_exists"),
+                    (has_expiry & ~F.coalesce(iso, F.lit(False))).alias("bad_expiry")))
+
+
+def _import_fold(rows: DataFrame) -> DataFrame:
+    def start(row):
+        return {"owned": int(row["owned0"]), "call": None, "quota": False}
+
+    def step(state, row):
+        if not row["has_user"]:
+            outcome = "unauthorized"
+        elif not row["ok_body"]:
+            outcome = "bad_body"
+        else:
+            if row["call_id"] != state["call"]:
+                state["call"] = row["call_id"]
+                need = row["n"] if row["mass"] else 1
+                limit = FREE_LINK_QUOTA if row["mass"] else FREE_LINK_QUOTA - 1
+                state["quota"] = (not row["premium"]) and state["owned"] + need > limit
+            if state["quota"]:
+                outcome = "quota"
+            elif not row["url_ok"]:
+                outcome = "invalid_url"
+            elif row["has_alias"] and (row["alias_exists"] or row["alias_blocked"]):
+                outcome = "alias_taken"
+            elif row["bad_expiry"]:
+                outcome = "bad_expiry"
+            else:
+                outcome = "created"
+                state["owned"] += 1
+        return {"call_id": row["call_id"], "item": row["item"], "outcome": outcome}
+
+    schema = "call_id long, item int, outcome string"
+    return ordered_scan(rows, ["key"], ["ts", "call_id", "item"], schema, start, step)
+
+
+def link_imports(api_calls: DataFrame, links: DataFrame, publishers: DataFrame, seed: str = "0") -> DataFrame:
+    """One outcome per submitted URL, with the short code of every created link.
+
+    Quotas are folded per publisher in request order.  Aliases couple
+    publishers, so the fold is repeated with the current winner of each alias
+    (its earliest created claim) until the winners stop changing; each pass
+    settles at least the earliest request whose outcome was still in doubt.
+    """
+    from linkledger.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(api_calls.sparkSession)
+    rows = _import_rows(api_calls, links, publishers).withColumn("_k", order_key()).checkpoint()
+    winners = rows.sparkSession.createDataFrame([], "alias string, _win struct<ts:timestamp_ntz,call_id:bigint>")
+    while True:
+        judged = rows.join(winners, "alias", "left").withColumn(
+            "alias_blocked", F.coalesce(F.col("_win") < F.col("_k"), F.lit(False))).drop("_win")
+        outcomes = _import_fold(judged).checkpoint()
+        fresh = (outcomes.filter(F.col("outcome") == "created").join(rows.select("call_id", "item", "alias", "_k"),
+                                                                    ["call_id", "item"])
+                 .filter(F.col("alias").isNotNull() & (F.col("alias") != ""))
+                 .groupBy("alias").agg(F.min("_k").alias("_win"))).checkpoint()
+        if fresh.exceptAll(winners).limit(1).count() == 0 and winners.exceptAll(fresh).limit(1).count() == 0:
+            break
+        winners = fresh
+    out = outcomes.join(rows, ["call_id", "item"])
+    created_plain = out.filter((F.col("outcome") == "created") & ~F.col("has_alias"))
+    codes = assign_codes(created_plain.select("call_id"), links.select("short_code").unionByName(
+        out.filter((F.col("outcome") == "created") & F.col("has_alias")).select(F.col("alias").alias("short_code"))),
+        seed)
+    return out.join(codes, "call_id", "left").select(
+        "call_id", F.col("item").cast("int").alias("item"), F.when(F.col("has_user"), F.col("key")).alias("user_id"),
+        "outcome", "original_url",
+        F.when(F.col("outcome") == "created", F.when(F.col("has_alias"), F.col("alias")).otherwise(F.col("short_code")))
+        .alias("short_code"), "ts")
+
+
+def link_import_job(spark: SparkSession, location: str, out: str | None = None, seed: str = "0") -> DataFrame:
+    """Apply creation requests; write outcomes and the new links snapshot; return the outcomes."""
+    from linkledger.functions.requests import new_ids
+
+    t = load_tables(spark, location)
+    target = out or shared_dir(spark, "linkledger", "link_import")
+    write_parquet(link_imports(t.api_calls, t.short_links, t.publishers, seed), os.path.join(target, "outcomes"))
+    outcomes = spark.read.parquet(os.path.join(target, "outcomes"))
+    reqs = _shorten_calls(t.api_calls).select("call_id", J.text(F.col("v"), "title").alias("title"),
+                                              J.text(F.col("v"), "description").alias("description"),
+                                              J.text(F.col("v"), "password").alias("password"),
+                                              J.text(F.col("v"), "expiresAt").alias("_exp"))
+    created = outcomes.filter(F.col("outcome") == "created").join(reqs, "call_id", "left")
+    created = new_ids(created, t.short_links, [F.col("ts"), F.col("call_id"), F.col("item")])
+    rows = created.select(
+        "id", "user_id", "original_url", "short_code",
+        F.when(F.col("short_code") != F.coalesce(F.col("_exp"), F.lit("")), F.lit(None)).cast("string").alias("alias"),
+        "title", "description", F.lit(0).cast("bigint").alias("clicks"), F.lit(0).cast("bigint").alias("unique_clicks"),
+        F.lit(0).cast("decimal(18,9)").alias("earnings"), F.lit(False).alias("is_hidden"),
+        F.nullif(F.col("password"), F.lit("")).alias("password"),
+        F.col("_exp").try_cast("timestamp_ntz").alias("expires_at"), F.col("ts").alias("created_at"),
+        F.lit(None).cast("timestamp_ntz").alias("last_clicked_at"))
+    write_parquet(t.short_links.unionByName(rows), os.path.join(target, "short_links"))
+    return outcomes.drop("ts")
