@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
-from linkledger.functions.requests import calls, order_key, path_id
-from linkledger.session import shared_dir
+from linkledger.functions.requests import calls, new_ids, order_key, path_id
+from linkledger.operators.fold import ordered_scan
+from linkledger.session import ensure_checkpoint_dir, shared_dir
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import load_tables
 
@@ -180,8 +181,6 @@ def assign_codes(wanted: DataFrame, taken: DataFrame, seed: str = "0") -> DataFr
     drawn again with the next attempt.  The loop ends when every call has a
     code; with 32-bit codes collisions are rare, so it usually ends at once.
     """
-    from linkledger.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(wanted.sparkSession)
     used = taken.select(F.col("short_code").alias("code")).filter(F.col("code").isNotNull()).distinct()
     pending = wanted.select("call_id").distinct().checkpoint()
@@ -266,8 +265,7 @@ def _import_fold(rows: DataFrame) -> DataFrame:
             if row["call_id"] != state["call"]:
                 state["call"] = row["call_id"]
                 need = row["n"] if row["mass"] else 1
-                limit = FREE_LINK_QUOTA if row["mass"] else FREE_LINK_QUOTA - 1
-                state["quota"] = (not row["premium"]) and state["owned"] + need > limit
+                state["quota"] = (not row["premium"]) and state["owned"] + need > FREE_LINK_QUOTA
             if state["quota"]:
                 outcome = "quota"
             elif not row["url_ok"]:
@@ -293,8 +291,6 @@ def link_imports(api_calls: DataFrame, links: DataFrame, publishers: DataFrame,
     (its earliest created claim) until the winners stop changing; each pass
     settles at least the earliest request whose outcome was still in doubt.
     """
-    from linkledger.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(api_calls.sparkSession)
     rows = _import_rows(api_calls, links, publishers).withColumn("_k", order_key()).checkpoint()
     winners = rows.sparkSession.createDataFrame([], "alias string, _win struct<ts:timestamp_ntz,call_id:bigint>")
@@ -323,8 +319,6 @@ def link_imports(api_calls: DataFrame, links: DataFrame, publishers: DataFrame,
 
 def link_import_job(spark: SparkSession, location: str, out: str | None = None, seed: str = "0") -> DataFrame:
     """Apply creation requests; write outcomes and the new links snapshot; return the outcomes."""
-    from linkledger.functions.requests import new_ids
-
     t = load_tables(spark, location)
     target = out or shared_dir(spark, "linkledger", "link_import")
     write_parquet(link_imports(t.api_calls, t.short_links, t.publishers, seed), os.path.join(target, "outcomes"))
