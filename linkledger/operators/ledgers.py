@@ -18,10 +18,24 @@ from linkledger.sources.schemas import MONEY
 REFERRAL_RATE = Decimal("0.1")  # the referrer's cut of the publisher share, paid on top
 
 
-def link_counters(links: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Stored lifetime counters plus the new clicks of each link."""
-    new = clicks.groupBy("link_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("earnings").alias("_e"),
-                                        F.max("clicked_at").alias("_last"))
+def link_deltas(clicks: DataFrame) -> DataFrame:
+    """Per link: new clicks, their earnings and the latest click time (``link_id, n, earnings, last``).
+
+    Deltas of several batches combine exactly by summing ``n`` and ``earnings``
+    and taking the latest ``last``.
+    """
+    return clicks.groupBy("link_id").agg(F.count(F.lit(1)).alias("n"), F.sum("earnings").cast(MONEY).alias("earnings"),
+                                         F.max("clicked_at").alias("last"))
+
+
+def combine_link_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("link_id").agg(F.sum("n").alias("n"), F.sum("earnings").cast(MONEY).alias("earnings"),
+                                         F.max("last").alias("last"))
+
+
+def apply_link_deltas(links: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Stored lifetime counters plus one combined delta per link."""
+    new = deltas.select("link_id", F.col("n").alias("_n"), F.col("earnings").alias("_e"), F.col("last").alias("_last"))
     joined = links.select("id", "clicks", "unique_clicks", "earnings", "last_clicked_at").join(
         new, F.col("id") == F.col("link_id"), "left")
     has_new = F.col("link_id").isNotNull()
@@ -36,6 +50,11 @@ def link_counters(links: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
+def link_counters(links: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Stored lifetime counters plus the new clicks of each link."""
+    return apply_link_deltas(links, link_deltas(clicks))
+
+
 def platform_shares(clicks: DataFrame) -> DataFrame:
     """The platform's ledger row per click; ``clicks`` must carry the link's ``short_code``."""
     owner = F.coalesce(F.col("user_id").cast("string"), F.lit("null"))
@@ -58,12 +77,24 @@ def referral_commissions(clicks: DataFrame, publishers: DataFrame) -> DataFrame:
         F.col("clicked_at").alias("created_at"))
 
 
-def publisher_balances(publishers: DataFrame, clicks: DataFrame, commissions: DataFrame) -> DataFrame:
-    """Opening balance plus new click earnings (as owner) and new commissions (as referrer)."""
+def balance_deltas(clicks: DataFrame, commissions: DataFrame) -> DataFrame:
+    """Per publisher: new click earnings as owner and new commission as referrer (``id, earned, commission``)."""
     earned = clicks.filter(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("id")).agg(
-        F.sum("earnings").alias("_earned"))
-    paid = commissions.groupBy(F.col("referrer_id").alias("id")).agg(F.sum("amount").alias("_commission"))
-    joined = publishers.select("id", "balance").join(earned, "id", "left").join(paid, "id", "left")
+        F.sum("earnings").cast(MONEY).alias("earned"), F.lit(0).cast(MONEY).alias("commission"))
+    paid = commissions.groupBy(F.col("referrer_id").alias("id")).agg(
+        F.lit(0).cast(MONEY).alias("earned"), F.sum("amount").cast(MONEY).alias("commission"))
+    return combine_balance_deltas(earned.unionByName(paid))
+
+
+def combine_balance_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("id").agg(F.sum("earned").cast(MONEY).alias("earned"),
+                                    F.sum("commission").cast(MONEY).alias("commission"))
+
+
+def apply_balance_deltas(publishers: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Opening balance plus one combined delta per publisher."""
+    joined = publishers.select("id", "balance").join(
+        deltas.select("id", F.col("earned").alias("_earned"), F.col("commission").alias("_commission")), "id", "left")
     earned_c = F.coalesce(F.col("_earned"), F.lit(0)).cast(MONEY)
     comm_c = F.coalesce(F.col("_commission"), F.lit(0)).cast(MONEY)
     return joined.select(
@@ -71,6 +102,11 @@ def publisher_balances(publishers: DataFrame, clicks: DataFrame, commissions: Da
         (F.coalesce(F.col("balance"), F.lit(0)) + earned_c + comm_c).cast(MONEY).alias("balance"))
 
 
+def publisher_balances(publishers: DataFrame, clicks: DataFrame, commissions: DataFrame) -> DataFrame:
+    """Opening balance plus new click earnings (as owner) and new commissions (as referrer)."""
+    return apply_balance_deltas(publishers, balance_deltas(clicks, commissions))
+
+
 DETAILS_CODE = r"^Link: (.*), User: "
 
 
