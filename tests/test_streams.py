@@ -77,3 +77,70 @@ def test_replayed_micro_batch_pays_once(spark, odd, tmp_path):
     assert S.posted(spark, out, "platform_ledger").agg(F.count("*"), F.sum("amount")).first() == once
     assert S.posted(spark, out, "clicks").filter(F.col("batch_id") == 1).count() == 0
 
+
+
+def test_mentions_count_each_update_once(spark, tmp_path):
+    from datetime import datetime
+
+    from linkledger.sources.schemas import CHAT_UPDATES, SHORT_LINKS
+    from linkledger.streaming import mentions as M
+
+    t0 = datetime(2025, 2, 1, 12)
+    src = str(tmp_path / "src")
+    links = [(1, 1, "https://a", "abc", None, None, None, 0, 0, None, False, None, None, t0, None),
+             (2, 1, "https://b", "abc now", None, None, None, 0, 0, None, False, None, None, t0, None),
+             (3, 1, "https://c", "", None, None, None, 0, 0, None, False, None, None, t0, None),
+             (4, 1, "https://d", "Zed", None, None, None, 0, 0, None, False, None, None, t0, None)]
+    spark.createDataFrame(links, SHORT_LINKS).write.parquet(os.path.join(src, "short_links.parquet"))
+    # chat texts are made up for the test
+    first = [(1, t0, 10, 1, "see https://lnk.example/abc"),
+             (2, t0, 10, 2, "https://lnk.example/abc now"),
+             (3, t0, 10, 3, "https://lnk.example/abc/"),
+             (4, t0, 10, 4, "HTTPS://LNK.EXAMPLE/abc"),
+             (5, t0, 10, 5, None),
+             (6, t0, 10, 6, "https://lnk.example/Zed and https://lnk.example/abc")]
+    second = [(1, t0, 10, 1, "see https://lnk.example/abc"),
+              (7, t0, 11, 1, "http://x/https://lnk.example/abc"),
+              (6, t0, 10, 6, "https://lnk.example/Zed and https://lnk.example/abc")]
+    folder = os.path.join(src, "chat_updates.parquet")
+    _add_file(spark, spark.createDataFrame(first, CHAT_UPDATES), folder, 1)
+    out = str(tmp_path / "out")
+    M.mention_counts_stream(spark, src, out=out, max_files=1)
+    _add_file(spark, spark.createDataFrame(second, CHAT_UPDATES), folder, 2)
+    got = {r.link_id: r.mentions for r in M.mention_counts_stream(spark, src, out=out, max_files=1).collect()}
+    assert got == {1: 3, 2: 1, 3: 1}
+
+
+def test_limits_flag_only_over_budget_windows(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from linkledger.sources.schemas import API_CALLS
+    from linkledger.streaming import limits as L
+
+    t0 = datetime(2025, 2, 1, 10, 0)
+    rows = []
+
+    def calls(ip, path, n, start, step):
+        for i in range(n):
+            rows.append((len(rows) + 1, start + i * step, ip, "GET", path, None, False, None, None))
+
+    calls("1.1.1.1", "/api/links?page=2", 101, t0, timedelta(seconds=5))             # over: 101 in 15 minutes
+    calls("2.2.2.2", "/api/links", 100, t0, timedelta(seconds=5))                    # at budget
+    calls("::1", "/api/links", 150, t0, timedelta(seconds=1))                        # exempt
+    calls("3.3.3.3", "/api/x", 60, t0 + timedelta(minutes=10), timedelta(seconds=5))  # split over two windows
+    calls("4.4.4.4", "/auth/google", 11, t0 + timedelta(hours=1), timedelta(minutes=5))
+    calls("127.0.0.1", "/auth/login", 12, t0 + timedelta(hours=2), timedelta(minutes=1))
+    calls("5.5.5.5", "/apix/links", 200, t0, timedelta(seconds=1))                   # neither limiter
+    rows.sort(key=lambda r: r[1])
+    df = spark.createDataFrame([(i + 1, *r[1:]) for i, r in enumerate(rows)], API_CALLS)
+    src = str(tmp_path / "src")
+    folder = os.path.join(src, "api_calls.parquet")
+    half = len(rows) // 2
+    _add_file(spark, df.filter(F.col("call_id") <= half), folder, 1)
+    out = str(tmp_path / "out")
+    L.rate_limit_stream(spark, src, out=out, max_files=1)
+    _add_file(spark, df.filter(F.col("call_id") > half), folder, 2)
+    got = {tuple(r) for r in L.rate_limit_stream(spark, src, out=out, max_files=1).collect()}
+    assert got == {("api", "1.1.1.1", t0, t0 + timedelta(minutes=15), 101),
+                   ("auth", "4.4.4.4", t0 + timedelta(hours=1), t0 + timedelta(hours=2), 11),
+                   ("auth", "127.0.0.1", t0 + timedelta(hours=2), t0 + timedelta(hours=3), 12)}
