@@ -548,3 +548,45 @@ FROM publishers p LEFT JOIN (
 def account_settings_job(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
     return account_settings(t.publishers, t.owned_domains)
+
+
+# --------------------------------------------------------------------------- statistics page
+
+def publisher_statistics_bundle(publishers: DataFrame, links: DataFrame, views: DataFrame, referrals: DataFrame,
+                                period: str | None = PUBLISHER_DEFAULT, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One statistics document per publisher for one period: the daily series
+    (newest first), the top ten countries, every device type and the top five links.
+
+    The four reports are unioned into one frame with one struct column each and
+    gathered with a single grouped ``collect_list`` per publisher; every list is
+    bounded (days of the period, ten countries, a few device types, five
+    links), so no publisher's document grows with its traffic.
+    """
+    daily = publisher_daily(links, views, referrals, period, as_of).select(
+        "user_id", F.struct("date", "views", "link_earnings", "daily_cpm", "referral_earnings").alias("s"))
+    countries = publisher_countries(links, views, period, as_of).select(
+        "user_id", F.struct("rank", "country", "views", "earnings").alias("s"))
+    devices = top_k_per(publisher_devices(links, views, period, as_of), ["user_id"],
+                        [F.col("views").desc(), F.col("device_type").asc()], 1_000).select(
+        "user_id", F.struct("rank", "device_type", "views", "earnings").alias("s"))
+    top = publisher_top_links(links, views, period, as_of).select(
+        "user_id", F.struct("rank", "id", "short_code", "alias", "title", "views", "earnings").alias("s"))
+    parts = {"daily": daily, "countries": countries, "devices": devices, "top_links": top}
+    empty = {name: F.lit(None).cast(df.schema["s"].dataType) for name, df in parts.items()}
+    tagged = None
+    for name, df in parts.items():
+        cols = [F.col("s").alias(n) if n == name else empty[n].alias(n) for n in parts]
+        one = df.select("user_id", *cols)
+        tagged = one if tagged is None else tagged.unionByName(one)
+    nested = tagged.groupBy("user_id").agg(
+        F.sort_array(F.collect_list("daily"), asc=False).alias("daily"),
+        *[F.array_sort(F.collect_list(n)).alias(n) for n in ["countries", "devices", "top_links"]])
+    out = publishers.select(F.col("id").alias("user_id")).join(nested, "user_id", "left")
+    return out.select("user_id", *[F.coalesce(F.col(n), F.array().cast(out.schema[n].dataType)).alias(n)
+                                   for n in parts])
+
+
+def publisher_statistics_bundle_job(spark: SparkSession, location: str, period: str = PUBLISHER_DEFAULT,
+                                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = load_tables(spark, location)
+    return publisher_statistics_bundle(t.publishers, t.short_links, t.link_views, t.referral_ledger, period, as_of)

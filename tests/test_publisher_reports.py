@@ -37,3 +37,28 @@ def test_strict_referral_report_multiplies(spark, sf01):
     for r in strict:
         p = plain[r.referred_id]
         assert r.earnings == p.earnings * max(p.links_created, 1)
+
+
+def test_statistics_bundle_holds_each_report(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from linkledger.sources.tables import load_tables
+
+    t = load_tables(spark, sf01)
+    bundle = P.publisher_statistics_bundle(t.publishers, t.short_links, t.link_views, t.referral_ledger, "90d")
+    assert bundle.count() == t.publishers.count()
+
+    def flat(name):
+        return sorted(tuple(r) for r in bundle.select("user_id", F.explode(name).alias("x"))
+                      .select("user_id", "x.*").collect())
+
+    daily = P.publisher_daily(t.short_links, t.link_views, t.referral_ledger, "90d")
+    assert flat("daily") == sorted(tuple(r) for r in daily.collect())
+    countries = P.publisher_countries(t.short_links, t.link_views, "90d")
+    assert flat("countries") == sorted(tuple(r) for r in countries.collect())
+    top = P.publisher_top_links(t.short_links, t.link_views, "90d")
+    assert flat("top_links") == sorted(tuple(r) for r in top.collect())
+    devices = P.publisher_devices(t.short_links, t.link_views, "90d")
+    assert len(flat("devices")) == devices.count()
+    first = bundle.filter(F.size("daily") > 1).select("daily").first().daily
+    assert first[0].date > first[1].date
