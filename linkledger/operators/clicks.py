@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linkledger.functions import json_body as J
 from linkledger.functions.agents import classify
 from linkledger.functions.ipv4 import ipv4_number
-from linkledger.operators.sizing import broadcast_if_small
+from linkledger.operators.sizing import at_most, broadcast_if_small
 from linkledger.sources.schemas import MONEY, RATE
 
 PUBLISHER_SHARE = Decimal("0.0007")  # 70% of rate / 1000
@@ -32,14 +32,22 @@ GRANT_WINDOW = "INTERVAL 5 MINUTES"
 # one /16 bucket per 65,536 addresses: at most 65,536 buckets plus one per range
 MAX_GEO_BUCKETS = 1_000_000
 MAX_RATE_ROWS = 100_000
+# successful password unlocks broadcast into the admission check up to this many
+MAX_GRANT_ROWS = 2_000_000
 
 CLICK_COLUMNS = ["request_id", "link_id", "user_id", "ip", "country", "device_type", "browser", "os", "referrer",
                  "earnings", "platform_share", "clicked_at"]
 
 
 def distinct_hits(requests: DataFrame) -> DataFrame:
-    """Each request id once (repeats are exact copies)."""
-    return requests.dropDuplicates(["request_id"])
+    """Each request id once (repeats are exact copies).
+
+    The hits are hash-partitioned by request id first: repeats are rare, so a
+    map-side partial de-duplication would cost a sort of every hit and save
+    almost nothing, while after the exchange every later stage of the pipeline
+    runs spread over all shuffle partitions.
+    """
+    return requests.repartition("request_id").dropDuplicates(["request_id"])
 
 
 def _links_by_code(links: DataFrame) -> DataFrame:
@@ -93,14 +101,29 @@ def access_grants(calls: DataFrame, links: DataFrame) -> DataFrame:
     return ok.select("visitor_id", "link_id", F.col("ts").alias("grant_ts"))
 
 
-def apply_grants(gated: DataFrame, grants: DataFrame) -> DataFrame:
-    """Add ``admitted``: ok hits, plus protected hits unlocked by the same visitor in the last 5 minutes."""
-    protected = gated.filter(F.col("verdict") == "password_required")
+def apply_grants(gated: DataFrame, grants: DataFrame, max_broadcast: int = MAX_GRANT_ROWS) -> DataFrame:
+    """Add ``admitted``: ok hits, plus protected hits unlocked by the same visitor in the last 5 minutes.
+
+    When the grants are proven small they are broadcast into an existence
+    join, which flags each hit in a single pass with no shuffle of the hits.
+    Otherwise only the protected hits are joined to the grants, and the
+    granted request ids are joined back.
+    """
     g = grants.select(F.col("visitor_id").alias("_gv"), F.col("link_id").alias("_gl"), F.col("grant_ts").alias("_gt"))
+    if at_most(grants, max_broadcast):
+        # the hit columns the check refers to get names the grants plan cannot resolve on its own side
+        hits = gated.withColumns({"_hv": F.col("visitor_id"), "_hl": F.col("link_id"), "_ht": F.col("ts")})
+        unlocked = F.broadcast(g).where(
+            (F.col("_gv") == F.col("_hv").outer()) & (F.col("_gl") == F.col("_hl").outer())
+            & (F.col("_gt") <= F.col("_ht").outer())
+            & (F.col("_ht").outer() < F.col("_gt") + F.expr(GRANT_WINDOW))).exists()
+        admitted = (F.col("verdict") == "ok") | ((F.col("verdict") == "password_required") & unlocked)
+        return hits.withColumn("admitted", F.coalesce(admitted, F.lit(False))).drop("_hv", "_hl", "_ht")
+    protected = gated.filter(F.col("verdict") == "password_required")
     cond = ((protected["visitor_id"] == g["_gv"]) & (protected["link_id"] == g["_gl"])
             & (g["_gt"] <= protected["ts"]) & (protected["ts"] < g["_gt"] + F.expr(GRANT_WINDOW)))
-    unlocked = protected.join(g, cond, "left_semi").select("request_id").withColumn("_granted", F.lit(True))
-    out = gated.join(unlocked, "request_id", "left")
+    unlocked_ids = protected.join(g, cond, "left_semi").select("request_id").withColumn("_granted", F.lit(True))
+    out = gated.join(unlocked_ids, "request_id", "left")
     admitted = (F.col("verdict") == "ok") | ((F.col("verdict") == "password_required")
                                              & F.coalesce(F.col("_granted"), F.lit(False)))
     return out.withColumn("admitted", admitted).drop("_granted")
@@ -120,7 +143,9 @@ def geo_buckets(ranges: DataFrame) -> DataFrame:
 
 def locate(df: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Add ``country`` from the range holding the IPv4 number; NULL for anything else."""
-    buckets = broadcast_if_small(geo_buckets(ranges), MAX_GEO_BUCKETS)
+    # ranges do not overlap, so together they touch at most one /16 bucket each plus all 65,536
+    buckets = broadcast_if_small(geo_buckets(ranges), MAX_GEO_BUCKETS, bound_by=ranges,
+                                 bound_rows=MAX_GEO_BUCKETS - 65_536)
     numbered = df.withColumn("_ipnum", ipv4_number(F.col(ip_col))).withColumn(
         "_bucket", F.shiftright("_ipnum", 16))
     cond = ((numbered["_bucket"] == buckets["_bucket"]) & (buckets["_from"] <= numbered["_ipnum"])
@@ -144,7 +169,8 @@ def price(df: DataFrame, rates: DataFrame) -> DataFrame:
     """
     usable = usable_rates(rates)
     default_rate = usable.filter(F.col("country_code") == "DEFAULT").select(F.max("_rate")).scalar()
-    by_country = broadcast_if_small(usable.withColumnRenamed("country_code", "_code"), MAX_RATE_ROWS)
+    by_country = broadcast_if_small(usable.withColumnRenamed("country_code", "_code"), MAX_RATE_ROWS,
+                                    bound_by=rates, bound_rows=MAX_RATE_ROWS)
     joined = df.join(by_country, df["country"] == by_country["_code"], "left")
     rate = F.coalesce(F.col("_rate"), default_rate, F.lit(FALLBACK_RATE)).cast(RATE)
     return (joined.withColumn("rate", rate).drop("_rate", "_code")

@@ -26,11 +26,16 @@ from linkledger.sources.tables import Tables, load_tables
 DEFAULT_BATCH = "0"
 
 
+# what the outputs of a batch need from a decided hit; the raw agent and cookie are left behind
+DECIDED_COLUMNS = ["request_id", "ts", "short_code", "link_id", "owner_id", "ip", "country", "device_type", "browser",
+                   "os", "referrer", "earnings", "platform_share", "verdict", "admitted"]
+
+
 def decided_hits(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Every distinct hit with verdict, admission and, for admitted ones, labels and price."""
     decided = C.decide_hits(requests if requests is not None else t.redirect_log, t.short_links,
                             t.owned_domains, t.api_calls)
-    return C.price(C.locate(C.label_agents(decided), t.geo_ranges), t.rate_card)
+    return C.price(C.locate(C.label_agents(decided), t.geo_ranges), t.rate_card).select(*DECIDED_COLUMNS)
 
 
 def clicks_of(decided: DataFrame, keep_code: bool = False) -> DataFrame:

@@ -45,3 +45,35 @@ def test_resolve_mode_skips_password(spark, sf01):
     loose = {r.request_id: r.verdict for r in T.gate_requests_job(spark, sf01, check_password=False).collect()}
     assert "password_required" not in loose.values()
     assert all(loose[k] == ("ok" if v == "password_required" else v) for k, v in strict.items())
+
+
+def test_grant_paths_agree(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from linkledger.operators import clicks as C
+    from linkledger.sources.tables import load_tables
+
+    t = load_tables(spark, sf01)
+    gated = C.gate(C.resolve(C.distinct_hits(t.redirect_log), t.short_links, t.owned_domains))
+    grants = C.access_grants(t.api_calls, t.short_links)
+    broadcast = C.apply_grants(gated, grants).select("request_id", "admitted")
+    shuffled = C.apply_grants(gated, grants, max_broadcast=0).select("request_id", "admitted")
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert broadcast.filter(F.col("admitted")).count() > 0
+
+
+def test_grant_window_is_half_open(spark):
+    from datetime import datetime, timedelta
+
+    from linkledger.operators import clicks as C
+
+    t0 = datetime(2025, 2, 1, 12)
+    hits = spark.createDataFrame(
+        [(1, "v", 7, t0, "password_required"), (2, "v", 7, t0 + timedelta(minutes=5), "password_required"),
+         (3, "v", 7, t0 - timedelta(seconds=1), "password_required"), (4, "w", 7, t0, "password_required"),
+         (5, None, 7, t0, "ok")],
+        "request_id long, visitor_id string, link_id long, ts timestamp_ntz, verdict string")
+    grants = spark.createDataFrame([("v", 7, t0)], "visitor_id string, link_id long, grant_ts timestamp_ntz")
+    for bound in (10, 0):
+        got = {r.request_id: r.admitted for r in C.apply_grants(hits, grants, max_broadcast=bound).collect()}
+        assert got == {1: True, 2: False, 3: False, 4: False, 5: True}
