@@ -173,29 +173,31 @@ URL_PATTERN = r"(?s)^[A-Za-z][A-Za-z0-9+.\-]*:.+\z"
 FREE_LINK_QUOTA = 100
 
 
-def assign_codes(wanted: DataFrame, taken: DataFrame, seed: str = "0") -> DataFrame:
-    """Give each ``call_id`` in ``wanted`` an 8-hex-digit code unused by ``taken`` and by each other.
-
-    Candidates come from a seeded hash of (seed, call id, attempt); a candidate
-    that is taken, or that several calls drew (the lowest call keeps it), is
-    drawn again with the next attempt.  The loop ends when every call has a
-    code; with 32-bit codes collisions are rare, so it usually ends at once.
+def assign_codes(wanted: DataFrame, taken: DataFrame, seed: str = "0",
+                 keys: tuple[str, ...] = ("call_id",)) -> DataFrame:
+    """Give each distinct ``keys`` row of ``wanted`` an 8-hex-digit code unused by ``taken`` and by each other.
+
+    Candidates come from a seeded hash of (seed, key values, attempt); a
+    candidate that is taken, or that several rows drew (the lowest key keeps
+    it), is drawn again with the next attempt.  The loop ends when every row has
+    a code; with 32-bit codes collisions are rare, so it usually ends at once.
     """
+    keys = list(keys)
     ensure_checkpoint_dir(wanted.sparkSession)
     used = taken.select(F.col("short_code").alias("code")).filter(F.col("code").isNotNull()).distinct()
-    pending = wanted.select("call_id").distinct().checkpoint()
+    pending = wanted.select(*keys).distinct().checkpoint()
     assigned = None
     attempt = 0
     while True:
-        cand = pending.withColumn("code", F.substring(F.sha2(F.concat_ws(
-            ":", F.lit(str(seed)), F.col("call_id").cast("string"), F.lit(str(attempt))), 256), 1, CODE_LENGTH))
+        parts = [F.lit(str(seed))] + [F.col(k).cast("string") for k in keys] + [F.lit(str(attempt))]
+        cand = pending.withColumn("code", F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, CODE_LENGTH))
         blocked = used if assigned is None else used.unionByName(assigned.select("code"))
         free = cand.join(blocked, "code", "left_anti")
-        winners = free.groupBy("code").agg(F.min("call_id").alias("call_id"))
+        winners = free.groupBy("code").agg(F.min(F.struct(*keys)).alias("_k")).select("_k.*", "code")
         assigned = (winners if assigned is None else assigned.unionByName(winners)).checkpoint()
-        pending = pending.join(assigned, "call_id", "left_anti").checkpoint()
+        pending = pending.join(assigned, keys, "left_anti").checkpoint()
         if pending.limit(1).count() == 0:
-            return assigned.select("call_id", F.col("code").alias("short_code"))
+            return assigned.select(*keys, F.col("code").alias("short_code"))
         attempt += 1
 
 
@@ -307,10 +309,10 @@ def link_imports(api_calls: DataFrame, links: DataFrame, publishers: DataFrame,
         winners = fresh
     out = outcomes.join(rows, ["call_id", "item"])
     created_plain = out.filter((F.col("outcome") == "created") & ~F.col("has_alias"))
-    codes = assign_codes(created_plain.select("call_id"), links.select("short_code").unionByName(
+    codes = assign_codes(created_plain.select("call_id", "item"), links.select("short_code").unionByName(
         out.filter((F.col("outcome") == "created") & F.col("has_alias")).select(F.col("alias").alias("short_code"))),
-        seed)
-    return out.join(codes, "call_id", "left").select(
+        seed, keys=("call_id", "item"))
+    return out.join(codes, ["call_id", "item"], "left").select(
         "call_id", F.col("item").cast("int").alias("item"), F.when(F.col("has_user"), F.col("key")).alias("user_id"),
         "outcome", "original_url",
         F.when(F.col("outcome") == "created", F.when(F.col("has_alias"), F.col("alias")).otherwise(F.col("short_code")))
@@ -326,16 +328,18 @@ def link_import_job(spark: SparkSession, location: str, out: str | None = None,
     reqs = _shorten_calls(t.api_calls).select("call_id", J.text(F.col("v"), "title").alias("title"),
                                               J.text(F.col("v"), "description").alias("description"),
                                               J.text(F.col("v"), "password").alias("password"),
+                                              J.text(F.col("v"), "alias").alias("_alias"),
                                               J.text(F.col("v"), "expiresAt").alias("_exp"))
     created = outcomes.filter(F.col("outcome") == "created").join(reqs, "call_id", "left")
     created = new_ids(created, t.short_links, [F.col("ts"), F.col("call_id"), F.col("item")])
     rows = created.select(
         "id", "user_id", "original_url", "short_code",
-        F.when(F.col("short_code") != F.coalesce(F.col("_exp"), F.lit("")), F.lit(None)).cast("string").alias("alias"),
+        F.col("_alias").alias("alias"),
         "title", "description", F.lit(0).cast("bigint").alias("clicks"), F.lit(0).cast("bigint").alias("unique_clicks"),
         F.lit(0).cast("decimal(18,9)").alias("earnings"), F.lit(False).alias("is_hidden"),
-        F.nullif(F.col("password"), F.lit("")).alias("password"),
-        F.col("_exp").try_cast("timestamp_ntz").alias("expires_at"), F.col("ts").alias("created_at"),
+        "password",
+        # an ISO date or date-time, with or without a zone, as UTC wall time
+        F.col("_exp").try_cast("timestamp").cast("timestamp_ntz").alias("expires_at"), F.col("ts").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("last_clicked_at"))
     write_parquet(t.short_links.unionByName(rows), os.path.join(target, "short_links"))
     return outcomes.drop("ts")
