@@ -173,30 +173,36 @@ def link_details_job(spark: SparkSession, location: str, base_url: str = BASE_UR
     return link_details(load_tables(spark, location).short_links, base_url)
 
 
-def _nest(df: DataFrame, fields: list[str], name: str, order: list[str]) -> DataFrame:
-    """One row per link with the rows of ``df`` as a sorted array of structs."""
-    return df.groupBy("link_id").agg(
-        F.array_sort(F.collect_list(F.struct(*order, *[f for f in fields if f not in order]))).alias(name))
-
-
 def link_stats_bundle(links: DataFrame, views: DataFrame, period: str | None = LINK_DEFAULT,
                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One statistics document per link: every list is bounded (days of the period,
-    ten countries, ten referrers, a few devices, ten recent clicks)."""
-    daily = _nest(link_daily(views, period, as_of), ["date", "clicks", "earnings"], "daily", ["date"])
-    countries = _nest(link_countries(views, period, as_of), ["country", "clicks", "earnings"],
-                      "countries", ["rank"])
-    referrers = _nest(link_referrers(views, period, as_of), ["referrer", "clicks", "earnings"],
-                      "referrers", ["rank"])
-    devices = _nest(link_devices(views, period, as_of), ["device_type", "clicks", "earnings"],
-                    "devices", ["device_type"])
-    recent = _nest(link_recent_views(views), RECENT_COLUMNS, "recent_clicks", ["rank"])
-    out = links.select(F.col("id").alias("link_id"), "short_code", "user_id")
-    for part in (daily, countries, referrers, devices, recent):
-        out = out.join(part, "link_id", "left")
-    empty = {c: F.coalesce(F.col(c), F.array().cast(out.schema[c].dataType))
-             for c in ["daily", "countries", "referrers", "devices", "recent_clicks"]}
-    return out.withColumns(empty)
+    """One statistics document per link: daily series (oldest first), ten countries,
+    ten referrers, every device type and the ten most recent clicks.
+
+    The five reports are unioned into one frame, one struct column each, and
+    gathered by a single grouped ``collect_list`` per link, then joined once to
+    the links.  Every list is bounded (days of the period, ten entries, a few
+    device types), so the hot link's document stays small.
+    """
+    parts = {
+        "daily": link_daily(views, period, as_of).select(
+            "link_id", F.struct("date", "clicks", "earnings").alias("s")),
+        "countries": link_countries(views, period, as_of).select(
+            "link_id", F.struct("rank", "country", "clicks", "earnings").alias("s")),
+        "referrers": link_referrers(views, period, as_of).select(
+            "link_id", F.struct("rank", "referrer", "clicks", "earnings").alias("s")),
+        "devices": link_devices(views, period, as_of).select(
+            "link_id", F.struct("device_type", "clicks", "earnings").alias("s")),
+        "recent_clicks": link_recent_views(views).select("link_id", F.struct("rank", *RECENT_COLUMNS).alias("s")),
+    }
+    empty = {name: F.lit(None).cast(df.schema["s"].dataType) for name, df in parts.items()}
+    tagged = None
+    for name, df in parts.items():
+        one = df.select("link_id", *[F.col("s").alias(n) if n == name else empty[n].alias(n) for n in parts])
+        tagged = one if tagged is None else tagged.unionByName(one)
+    nested = tagged.groupBy("link_id").agg(*[F.array_sort(F.collect_list(n)).alias(n) for n in parts])
+    out = links.select(F.col("id").alias("link_id"), "short_code", "user_id").join(nested, "link_id", "left")
+    return out.select("link_id", "short_code", "user_id",
+                      *[F.coalesce(F.col(n), F.array().cast(out.schema[n].dataType)).alias(n) for n in parts])
 
 
 def link_stats_bundle_job(spark: SparkSession, location: str, period: str = LINK_DEFAULT,
