@@ -87,10 +87,19 @@ def gate(resolved: DataFrame, check_password: bool = True) -> DataFrame:
     return resolved.withColumn("verdict", verdict.otherwise("ok"))
 
 
+def unlock_calls(calls: DataFrame) -> DataFrame:
+    """Password unlock attempts ``POST /<code>/access`` that carry a visitor cookie."""
+    return calls.filter((F.col("method") == "POST") & F.col("path").rlike(r"^/.+/access\z")
+                        & F.col("visitor_id").isNotNull())
+
+
 def access_grants(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Successful password unlocks: (visitor_id, link_id, ts) from ``POST /<code>/access``."""
-    unlocks = calls.filter((F.col("method") == "POST") & F.col("path").rlike(r"^/.+/access\z")
-                           & F.col("visitor_id").isNotNull())
+    """Successful password unlocks: (visitor_id, link_id, ts) from ``POST /<code>/access``.
+
+    Each attempt names one code and a code finds at most one link, so there are
+    never more grants than ``unlock_calls`` rows.
+    """
+    unlocks = unlock_calls(calls)
     body = J.parse("body")
     tried = unlocks.select(
         "visitor_id", "ts", F.regexp_extract("path", r"^/(.+)/access\z", 1).alias("short_code"),
@@ -101,16 +110,18 @@ def access_grants(calls: DataFrame, links: DataFrame) -> DataFrame:
     return ok.select("visitor_id", "link_id", F.col("ts").alias("grant_ts"))
 
 
-def apply_grants(gated: DataFrame, grants: DataFrame, max_broadcast: int = MAX_GRANT_ROWS) -> DataFrame:
+def apply_grants(gated: DataFrame, grants: DataFrame, max_broadcast: int = MAX_GRANT_ROWS,
+                 bound_by: DataFrame | None = None) -> DataFrame:
     """Add ``admitted``: ok hits, plus protected hits unlocked by the same visitor in the last 5 minutes.
 
     When the grants are proven small they are broadcast into an existence
     join, which flags each hit in a single pass with no shuffle of the hits.
     Otherwise only the protected hits are joined to the grants, and the
-    granted request ids are joined back.
+    granted request ids are joined back.  ``bound_by``, a frame with at least
+    as many rows as there are grants, makes the size check cheaper.
     """
     g = grants.select(F.col("visitor_id").alias("_gv"), F.col("link_id").alias("_gl"), F.col("grant_ts").alias("_gt"))
-    if at_most(grants, max_broadcast):
+    if at_most(grants if bound_by is None else bound_by, max_broadcast):
         # the hit columns the check refers to get names the grants plan cannot resolve on its own side
         hits = gated.withColumns({"_hv": F.col("visitor_id"), "_hl": F.col("link_id"), "_ht": F.col("ts")})
         unlocked = F.broadcast(g).where(
@@ -181,7 +192,7 @@ def price(df: DataFrame, rates: DataFrame) -> DataFrame:
 def decide_hits(requests: DataFrame, links: DataFrame, domains: DataFrame, calls: DataFrame) -> DataFrame:
     """Distinct hits with their link, verdict and ``admitted`` flag."""
     gated = gate(resolve(distinct_hits(requests), links, domains))
-    return apply_grants(gated, access_grants(calls, links))
+    return apply_grants(gated, access_grants(calls, links), bound_by=unlock_calls(calls))
 
 
 def build_views(requests: DataFrame, links: DataFrame, domains: DataFrame, calls: DataFrame,
