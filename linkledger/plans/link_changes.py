@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
 from linkledger.functions.requests import calls, new_ids, order_key, path_id
+from linkledger.functions.zones import parse_iso_utc
 from linkledger.operators.fold import ordered_scan
 from linkledger.session import ensure_checkpoint_dir, shared_dir
 from linkledger.sources.sinks import write_parquet
@@ -338,8 +339,7 @@ def link_import_job(spark: SparkSession, location: str, out: str | None = None,
         "title", "description", F.lit(0).cast("bigint").alias("clicks"), F.lit(0).cast("bigint").alias("unique_clicks"),
         F.lit(0).cast("decimal(18,9)").alias("earnings"), F.lit(False).alias("is_hidden"),
         "password",
-        # an ISO date or date-time, with or without a zone, as UTC wall time
-        F.col("_exp").try_cast("timestamp").cast("timestamp_ntz").alias("expires_at"), F.col("ts").alias("created_at"),
+        parse_iso_utc(F.col("_exp")).alias("expires_at"), F.col("ts").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("last_clicked_at"))
     write_parquet(t.short_links.unionByName(rows), os.path.join(target, "short_links"))
     return outcomes.drop("ts")

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from linkledger.functions.zones import parse_iso_utc
+
 APP_LOG_SCHEMA = StructType([
     StructField("level", StringType()), StructField("message", StringType()),
     StructField("timestamp", StringType()), StructField("code", StringType()),
@@ -38,12 +40,11 @@ def read_app_log(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType(APP_LOG_SCHEMA.fields + [StructField("_corrupt", StringType())])
     raw = spark.read.schema(schema).option("columnNameOfCorruptRecord", "_corrupt").option(
         "mode", "PERMISSIVE").json(path)
-    # ISO 8601 with a zone; turned into UTC wall time under the UTC session the jobs run in
-    ts = F.col("timestamp").try_cast("timestamp")
+    ts = parse_iso_utc(F.col("timestamp"))
     return raw.select(
         F.col("level"),
         mask_tokens(F.coalesce(F.col("message"), F.col("_corrupt"))).alias("message"),
-        ts.cast("timestamp_ntz").alias("ts"),
+        ts.alias("ts"),
         "code", "errno", "hostname", "syscall", mask_tokens(F.col("stack")).alias("stack"))
 
 

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkledger.functions.zones import utc_instant, utc_wall
 from linkledger.streaming.common import ensure_table, read_stream, run_folder, write_partitions
 
 OVER_BUDGET_SCHEMA = ("limiter string, ip string, window_start timestamp_ntz, window_end timestamp_ntz, "
@@ -49,8 +50,8 @@ def limited_calls(calls: DataFrame, limiter: Limiter) -> DataFrame:
     chosen = calls.filter(F.col("path").startswith(limiter.prefix) & F.col("ip").isNotNull())
     if limiter.exempt:
         chosen = chosen.filter(~F.col("ip").isin(*limiter.exempt))
-    # windows and watermarks need a zoned timestamp; the session zone is UTC, so wall time is kept
-    return chosen.select("ip", F.col("ts").cast("timestamp").alias("event_time"))
+    # windows and watermarks need a zoned timestamp
+    return chosen.select("ip", utc_instant(F.col("ts")).alias("event_time"))
 
 
 def window_counts(calls: DataFrame, limiter: Limiter, delay: str | None = None) -> DataFrame:
@@ -64,8 +65,8 @@ def window_counts(calls: DataFrame, limiter: Limiter, delay: str | None = None)
 
 def over_budget(counts: DataFrame, limiter: Limiter) -> DataFrame:
     return counts.filter(F.col("requests") > limiter.budget).select(
-        F.lit(limiter.name).alias("limiter"), "ip", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"), F.col("requests").cast("bigint").alias("requests"))
+        F.lit(limiter.name).alias("limiter"), "ip", utc_wall(F.col("w.start")).alias("window_start"),
+        utc_wall(F.col("w.end")).alias("window_end"), F.col("requests").cast("bigint").alias("requests"))
 
 
 def final_windows(spark: SparkSession, out: str) -> DataFrame:
