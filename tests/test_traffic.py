@@ -77,3 +77,16 @@ def test_grant_window_is_half_open(spark):
     for bound in (10, 0):
         got = {r.request_id: r.admitted for r in C.apply_grants(hits, grants, max_broadcast=bound).collect()}
         assert got == {1: True, 2: False, 3: False, 4: False, 5: True}
+
+
+def test_click_path_plan_has_no_python_or_nested_loops(spark, sf01):
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        T.build_views_job(spark, sf01).explain("formatted")
+    plan = buf.getvalue()
+    for node in ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"]:
+        assert node not in plan
+    assert "ExistenceJoin" in plan or "LeftSemi" in plan
