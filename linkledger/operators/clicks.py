@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
-from linkledger.functions.agents import classify
+from linkledger.functions.agents import classify_column, normalized
 from linkledger.functions.ipv4 import ipv4_number
 from linkledger.operators.sizing import at_most, broadcast_if_small
 from linkledger.sources.schemas import MONEY, RATE
@@ -141,8 +141,9 @@ def apply_grants(gated: DataFrame, grants: DataFrame, max_broadcast: int = MAX_G
 
 
 def label_agents(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
-    device, browser, os_ = classify(F.col(agent_col))
-    return df.withColumns({"device_type": device, "browser": browser, "os": os_})
+    device, browser, os_ = classify_column("_agent")
+    labelled = df.withColumn("_agent", normalized(F.col(agent_col)))
+    return labelled.withColumns({"device_type": device, "browser": browser, "os": os_}).drop("_agent")
 
 
 def geo_buckets(ranges: DataFrame) -> DataFrame:
