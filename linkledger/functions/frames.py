@@ -64,3 +64,8 @@ def with_group_total(df: DataFrame, source: DataFrame, keys: Sequence[str],
     """Attach the row count of ``source`` per ``keys`` (partially aggregated)."""
     totals = source.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     return df.join(totals, list(keys), "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold the same multiset of rows; stops at the first difference found."""
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
+from linkledger.functions.frames import same_rows
 from linkledger.functions.requests import calls, new_ids, order_key, path_id
 from linkledger.functions.zones import parse_iso_utc
 from linkledger.operators.fold import ordered_scan
@@ -305,7 +306,7 @@ def link_imports(api_calls: DataFrame, links: DataFrame, publishers: DataFrame,
                                                                     ["call_id", "item"])
                  .filter(F.col("alias").isNotNull() & (F.col("alias") != ""))
                  .groupBy("alias").agg(F.min("_k").alias("_win"))).checkpoint()
-        if fresh.exceptAll(winners).limit(1).count() == 0 and winners.exceptAll(fresh).limit(1).count() == 0:
+        if same_rows(fresh, winners):
             break
         winners = fresh
     out = outcomes.join(rows, ["call_id", "item"])
