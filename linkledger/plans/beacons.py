@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
 from linkledger.functions.requests import calls
-from linkledger.session import shared_dir
+from linkledger.session import run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import load_tables
 
@@ -86,7 +86,7 @@ def share_attribution_job(spark: SparkSession, location: str, out: str | None =
     """Append accepted shares to the shares table and write rejected calls; returns the shares."""
     t = load_tables(spark, location)
     accepted, rejected = shares(t.api_calls, t.short_links)
-    target = out or shared_dir(spark, "linkledger", "share_attribution")
+    target = out or run_folder(spark, "share_attribution")
     write_parquet(accepted, os.path.join(target, "shares"))
     write_parquet(rejected, os.path.join(target, "rejected"))
     return spark.read.parquet(os.path.join(target, "shares"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.plans.links import BASE_URL, link_details
-from linkledger.session import shared_dir
+from linkledger.session import run_folder
 from linkledger.sources.sinks import write_json
 from linkledger.sources.tables import load_tables
 
@@ -43,7 +43,7 @@ def read_short_urls(spark: SparkSession, path: str, links: DataFrame, base_url:
 def export_short_urls_job(spark: SparkSession, location: str, out: str | None = None,
                           base_url: str = BASE_URL) -> DataFrame:
     t = load_tables(spark, location)
-    target = out or shared_dir(spark, "linkledger", "export_short_urls")
+    target = out or run_folder(spark, "export_short_urls")
     export_short_urls(t.short_links, target, base_url)
     return read_short_urls(spark, target, t.short_links, base_url)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkledger.operators import clicks as C
 from linkledger.operators import ledgers as G
-from linkledger.session import ensure_checkpoint_dir, shared_dir
+from linkledger.session import ensure_checkpoint_dir, run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import Tables, load_tables
 
@@ -82,7 +82,7 @@ def click_ingest_batch(spark: SparkSession, location: str, out: str | None = Non
                        batch_id: str = DEFAULT_BATCH) -> DataFrame:
     """Ingest the whole redirect log as batch ``batch_id`` and return that batch's clicks."""
     t = load_tables(spark, location)
-    target = out or shared_dir(spark, "linkledger", "click_ingest_batch")
+    target = out or run_folder(spark, "click_ingest_batch")
     post_batch(t, t.redirect_log, target, batch_id)
     write_snapshots(t, target, batch_id)
     clicks = posted(spark, target, "clicks").filter(F.col("batch_id") == str(batch_id))

@@ -19,7 +19,7 @@ from linkledger.functions.frames import same_rows
 from linkledger.functions.requests import calls, new_ids, order_key, path_id
 from linkledger.functions.zones import parse_iso_utc
 from linkledger.operators.fold import ordered_scan
-from linkledger.session import ensure_checkpoint_dir, shared_dir
+from linkledger.session import ensure_checkpoint_dir, run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import load_tables
 
@@ -60,7 +60,7 @@ def link_patches_job(spark: SparkSession, location: str, out: str | None = None)
     """Apply owner edits; write the new links snapshot and the outcomes; return edited links."""
     t = load_tables(spark, location)
     final, outcomes = patches(t.api_calls, t.short_links)
-    target = out or shared_dir(spark, "linkledger", "link_patches")
+    target = out or run_folder(spark, "link_patches")
     write_parquet(outcomes, os.path.join(target, "outcomes"))
     edits = final.select("id", *[F.col(f).alias(f"_new_{f}") for f in PATCH_FIELDS], F.lit(True).alias("_hit"))
     snap = t.short_links.join(edits, "id", "left").select(
@@ -163,7 +163,7 @@ def bulk_actions(api_calls: DataFrame, links: DataFrame, views: DataFrame) -> tu
 def link_bulk_actions_job(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     t = load_tables(spark, location)
     outcome, snapshot = bulk_actions(t.api_calls, t.short_links, t.link_views)
-    target = out or shared_dir(spark, "linkledger", "link_bulk_actions")
+    target = out or run_folder(spark, "link_bulk_actions")
     write_parquet(snapshot, os.path.join(target, "short_links"))
     return outcome
 
@@ -324,7 +324,7 @@ def link_imports(api_calls: DataFrame, links: DataFrame, publishers: DataFrame,
 def link_import_job(spark: SparkSession, location: str, out: str | None = None, seed: str = "0") -> DataFrame:
     """Apply creation requests; write outcomes and the new links snapshot; return the outcomes."""
     t = load_tables(spark, location)
-    target = out or shared_dir(spark, "linkledger", "link_import")
+    target = out or run_folder(spark, "link_import")
     write_parquet(link_imports(t.api_calls, t.short_links, t.publishers, seed), os.path.join(target, "outcomes"))
     outcomes = spark.read.parquet(os.path.join(target, "outcomes"))
     reqs = _shorten_calls(t.api_calls).select("call_id", J.text(F.col("v"), "title").alias("title"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkledger.functions import json_body as J
 from linkledger.functions.requests import calls, new_ids, order_key, path_id
 from linkledger.operators.fold import ordered_scan
-from linkledger.session import shared_dir
+from linkledger.session import run_folder
 from linkledger.sources.schemas import CENTS, MONEY
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import load_tables
@@ -44,7 +44,7 @@ def payout_decisions_job(spark: SparkSession, location: str, out: str | None = N
         *[F.when(F.col("_hit"), F.col("_s")).otherwise(F.col("status")).alias("status") if c == "status"
           else F.when(F.col("_hit"), F.col("_p")).otherwise(F.col("processed_at")).alias("processed_at")
           if c == "processed_at" else F.col(c) for c in t.payouts.columns])
-    write_parquet(snapshot, os.path.join(out or shared_dir(spark, "linkledger", "payout_decisions"), "payouts"))
+    write_parquet(snapshot, os.path.join(out or run_folder(spark, "payout_decisions"), "payouts"))
     return decided
 
 
@@ -128,7 +128,7 @@ def admissions(api_calls: DataFrame, publishers: DataFrame) -> DataFrame:
 def payout_admission_job(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Admit requests, insert accepted ones as pending payouts, write new balances; returns outcomes."""
     t = load_tables(spark, location)
-    target = out or shared_dir(spark, "linkledger", "payout_admission")
+    target = out or run_folder(spark, "payout_admission")
     outcomes_path = os.path.join(target, "outcomes")
     write_parquet(admissions(t.api_calls, t.publishers), outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)

@@ -25,7 +25,7 @@ from linkledger.functions.periods import (
 )
 from linkledger.sources.schemas import MONEY
 from linkledger.sources.tables import load_tables
-from linkledger.session import shared_dir
+from linkledger.session import run_folder
 
 
 
@@ -428,7 +428,7 @@ def publisher_dashboard_job(spark: SparkSession, location: str, as_of: str = DEF
 
     t = load_tables(spark, location)
     flat = publisher_dashboard(t.publishers, t.short_links, t.link_views, t.referral_ledger, as_of)
-    target = out or shared_dir(spark, "linkledger", "publisher_dashboard")
+    target = out or run_folder(spark, "publisher_dashboard")
     write_json(dashboard_documents(flat), target)
     return flat
 

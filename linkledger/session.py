@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     base = shared_dir(spark)
     spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared checkpoint directory.
+
+    Jobs write their snapshots and outcomes here unless told where; a fresh
+    folder per run keeps runs over different inputs from mixing partitions.
+    """
+    return shared_dir(spark, "linkledger", job, uuid.uuid4().hex)

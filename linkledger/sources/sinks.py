@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
-    """Write ``df``; with ``partition_by``, overwrite only the partitions present in ``df``."""
+                  mode: str = "overwrite", dynamic: bool = True) -> None:
+    """Write ``df``; with ``partition_by``, overwrite only the partitions present in ``df``
+    (``dynamic``), or replace the whole table."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode",
+                                                          "dynamic" if dynamic else "static")
     writer.parquet(path)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.operators.sizing import broadcast_if_small
-from linkledger.session import shared_dir
+from linkledger.session import run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import Tables, load_tables
 
@@ -153,11 +153,11 @@ def accepted(t: Tables, table: str, rejected: DataFrame) -> DataFrame:
 def table_load_validate_job(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Validate every table; write accepted rows per table and the quarantine; return the quarantine."""
     t = load_tables(spark, location)
-    target = out or shared_dir(spark, "linkledger", "table_load_validate")
+    target = out or run_folder(spark, "table_load_validate")
     rejected = quarantine(t, VALIDATED[0])
     for table in VALIDATED[1:]:
         rejected = rejected.unionByName(quarantine(t, table))
-    write_parquet(rejected, os.path.join(target, "quarantine"), ["table_name"])
+    write_parquet(rejected, os.path.join(target, "quarantine"), ["table_name"], dynamic=False)
     stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(os.path.join(target, "quarantine"))
     for table in VALIDATED:
         write_parquet(accepted(t, table, stored), os.path.join(target, "accepted", table))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkledger.session import shared_dir
+from linkledger.session import run_folder
 from linkledger.sources.schemas import TABLES
 
 
@@ -26,11 +25,6 @@ def read_stream(spark: SparkSession, location: str, name: str, max_files: int |
     return reader.parquet(stream_glob(location, name))
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared checkpoint directory."""
-    return shared_dir(spark, "linkledger", job, uuid.uuid4().hex)
-
-
 def ensure_table(spark: SparkSession, path: str, schema: StructType | str, partition_by: list[str]) -> None:
     """Create an empty partitioned table at ``path`` unless one is already there."""
     try:

@@ -92,3 +92,12 @@ def test_accepted_plus_rejected_is_input(spark, sf01, tmp_path):
         total = spark.read.parquet(os.path.join(sf01, f"{table}.parquet")).count()
         kept = spark.read.parquet(str(tmp_path / "accepted" / table)).count()
         assert kept + got.filter(got.table_name == table).count() == total
+
+
+def test_rerun_into_same_folder_replaces_quarantine(spark, sf01, tmp_path):
+    root = str(tmp_path / "in")
+    _tables(spark, root)
+    out = str(tmp_path / "out")
+    assert V.table_load_validate_job(spark, root, out=out).count() == len(EXPECTED)
+    clean = {tuple(r) for r in V.table_load_validate_job(spark, sf01).collect()}
+    assert {tuple(r) for r in V.table_load_validate_job(spark, sf01, out=out).collect()} == clean
