@@ -61,6 +61,10 @@ def post_batch(t: Tables, requests: DataFrame, out: str, batch_id: str) -> None:
     write_parquet(G.platform_shares(clicks).select("*", tag), os.path.join(out, "platform_ledger"), ["batch_id"])
     commissions = G.referral_commissions(clicks, t.publishers)
     write_parquet(commissions.select("*", tag), os.path.join(out, "referral_ledger"), ["batch_id"])
+    # per-link and per-publisher totals of this batch, so snapshots never re-read the click history
+    write_parquet(G.link_deltas(clicks).select("*", tag), os.path.join(out, "link_deltas"), ["batch_id"])
+    write_parquet(G.balance_deltas(clicks, commissions).select("*", tag), os.path.join(out, "balance_deltas"),
+                  ["batch_id"])
     clicks.unpersist()
 
 
@@ -69,13 +73,17 @@ def posted(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 def write_snapshots(t: Tables, out: str, batch_id: str) -> None:
-    """Link counters and balances from the stored snapshots plus all posted ledger rows."""
+    """Link counters and balances: the stored snapshots plus the posted per-batch totals.
+
+    The totals of every batch posted so far are combined (sums and a latest
+    time), which equals aggregating all posted clicks and commissions but reads
+    one row per touched link or publisher per batch instead of the history.
+    """
     spark = t.spark
-    clicks = posted(spark, out, "clicks")
-    commissions = posted(spark, out, "referral_ledger")
-    write_parquet(G.link_counters(t.short_links, clicks), os.path.join(out, "link_counters", f"batch_id={batch_id}"))
-    write_parquet(G.publisher_balances(t.publishers, clicks, commissions),
-                  os.path.join(out, "publisher_balances", f"batch_id={batch_id}"))
+    links = G.apply_link_deltas(t.short_links, G.combine_link_deltas(posted(spark, out, "link_deltas")))
+    write_parquet(links, os.path.join(out, "link_counters", f"batch_id={batch_id}"))
+    balances = G.apply_balance_deltas(t.publishers, G.combine_balance_deltas(posted(spark, out, "balance_deltas")))
+    write_parquet(balances, os.path.join(out, "publisher_balances", f"batch_id={batch_id}"))
 
 
 def click_ingest_batch(spark: SparkSession, location: str, out: str | None = None,
