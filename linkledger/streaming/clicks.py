@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from linkledger.operators import clicks as C
 from linkledger.operators import ledgers as G
 from linkledger.plans.ingest import clicks_of, decided_hits
-from linkledger.session import ensure_checkpoint_dir
+from linkledger.session import ensure_checkpoint_dir, run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import Tables, load_tables
-from linkledger.streaming.common import ensure_table, posted_keys, read_stream, run_folder, write_partitions
+from linkledger.streaming.common import ensure_table, posted_keys, read_stream, write_partitions
 
 CLICKS_SCHEMA = ("request_id bigint, link_id bigint, user_id bigint, ip string, country string, "
                  "device_type string, browser string, os string, referrer string, earnings decimal(18,9), "

@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: sources, run folders and idempotent posting."""
+"""Shared pieces of the streaming jobs: sources and idempotent posting."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkledger.session import run_folder
 from linkledger.sources.schemas import TABLES
 
 

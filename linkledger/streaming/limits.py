@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.functions.zones import utc_instant, utc_wall
-from linkledger.streaming.common import ensure_table, read_stream, run_folder, write_partitions
+from linkledger.session import run_folder
+from linkledger.streaming.common import ensure_table, read_stream, write_partitions
 
 OVER_BUDGET_SCHEMA = ("limiter string, ip string, window_start timestamp_ntz, window_end timestamp_ntz, "
                       "requests bigint, batch_id bigint")

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.plans.links import BASE_URL
-from linkledger.session import ensure_checkpoint_dir
+from linkledger.session import ensure_checkpoint_dir, run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import load_tables
-from linkledger.streaming.common import ensure_table, posted_keys, read_stream, run_folder, write_partitions
+from linkledger.streaming.common import ensure_table, posted_keys, read_stream, write_partitions
 
 MENTIONS_SCHEMA = "update_id bigint, short_code string, received_at timestamp_ntz, date date, batch_id bigint"
 DELTA_SCHEMA = "link_id bigint, mentions bigint, batch_id bigint"
