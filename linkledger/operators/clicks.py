@@ -7,9 +7,10 @@
 
 Each stage adds columns to the hit rows; the public functions select the
 columns a caller asks for.  Shuffles: one on ``request_id`` to drop repeated
-hits, one on ``short_code`` to find the link (a hot code is split by adaptive
-skew-join handling), a small one for the owner's domains; the IP ranges and the
-rate card are broadcast after a size check.
+hits (after it every stage runs spread over the shuffle partitions), one on
+``short_code`` to find the link (a hot code is split by adaptive skew-join
+handling), a small one for the owner's domains; the IP ranges, the rate card
+and the password grants are broadcast only after a size check.
 """
 
 from __future__ import annotations

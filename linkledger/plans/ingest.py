@@ -6,8 +6,10 @@ lost executor recomputes from the checkpoint rather than from the raw log.
 Every output is keyed by ``batch_id``: clicks are partitioned by (date,
 batch_id) and the other outputs by batch_id, all with dynamic partition
 overwrite, so re-running a batch replaces exactly its own rows and pays nothing
-twice.  Counter and balance snapshots are recomputed from the stored snapshot
-plus the batch's ledger rows, never incremented in place.
+twice.  Each batch also posts its per-link and per-publisher totals; the counter
+and balance snapshots are the stored snapshots plus the combined totals of
+every posted batch, never incremented in place and never re-read from the
+click history.
 """
 
 from __future__ import annotations
