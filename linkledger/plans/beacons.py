@@ -44,6 +44,7 @@ def ad_views(api_calls: DataFrame) -> DataFrame:
 
 
 def ad_view_extract_job(spark: SparkSession, location: str) -> DataFrame:
+    """Typed ad-view rows (link id, code, view time) from the ad-view beacon calls."""
     return ad_views(load_tables(spark, location).api_calls)
 
 

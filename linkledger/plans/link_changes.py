@@ -161,6 +161,7 @@ def bulk_actions(api_calls: DataFrame, links: DataFrame, views: DataFrame) -> tu
 
 
 def link_bulk_actions_job(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Apply hide, unhide and delete requests; write the new links snapshot; return links affected per request."""
     t = load_tables(spark, location)
     outcome, snapshot = bulk_actions(t.api_calls, t.short_links, t.link_views)
     target = out or run_folder(spark, "link_bulk_actions")
