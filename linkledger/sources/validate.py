@@ -82,7 +82,7 @@ MAX_BROADCAST_REPEATS = 1_000_000
 MAX_BROADCAST_CHECK = 5_000_000
 
 
-def _checks(table: str) -> list[tuple[str, str]]:
+def _table_rules(table: str) -> list[tuple[str, str]]:
     """(rule, column) pairs of ``table`` in reporting order."""
     out = [("not_null", c) for c in NOT_NULL.get(table, [])]
     out += [("length", c) for c, _ in MAX_LENGTH.get(table, [])]
@@ -99,7 +99,7 @@ def violations(t: Tables, table: str) -> DataFrame:
     """One row per (row id, broken check), for every check ``table`` has."""
     df = t[table]
     found = []
-    for priority, (rule, column) in enumerate(_checks(table)):
+    for priority, (rule, column) in enumerate(_table_rules(table)):
         c = F.col(column)
         if rule == "not_null":
             bad = df.filter(c.isNull())
@@ -164,9 +164,9 @@ def table_load_validate_job(spark: SparkSession, location: str, out: str | None
     return stored.select("table_name", "id", "rule", "column")
 
 
-def _sql_checks(table: str) -> list[str]:
+def _sql_rules(table: str) -> list[str]:
     parts = []
-    for priority, (rule, column) in enumerate(_checks(table)):
+    for priority, (rule, column) in enumerate(_table_rules(table)):
         head = f"SELECT '{table}' AS table_name, id, {priority} AS p, '{rule}' AS rule, '{column}' AS \"column\""
         if rule == "not_null":
             parts.append(f"{head} FROM {table} WHERE {column} IS NULL")
@@ -186,6 +186,6 @@ def _sql_checks(table: str) -> list[str]:
 
 # Reference SQL: the first broken check of every rejected row, over all validated tables.
 TABLE_LOAD_VALIDATE_SQL = (
-    "WITH v AS (" + " UNION ALL ".join(q for table in VALIDATED for q in _sql_checks(table)) + ") "
+    "WITH v AS (" + " UNION ALL ".join(q for table in VALIDATED for q in _sql_rules(table)) + ") "
     "SELECT table_name, id, arg_min(rule, p) AS rule, arg_min(\"column\", p) AS \"column\" "
     "FROM v GROUP BY table_name, id")
