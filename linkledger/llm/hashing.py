@@ -20,7 +20,7 @@ import pyarrow as pa
 WORD_BASE = 0x9E3779B97F4A7C15
 RUN_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 SPACES = b" \t\n\v\f\r"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 20, 1 << 12
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -92,9 +92,9 @@ class Block:
 
 
 def blocks(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Block]]:
-    """Cut a column of texts into blocks of about ``BLOCK_BYTES`` (one text at least); null counts as empty.
+    """Cut a column of texts into blocks of about ``BLOCK_BYTES`` (one text at least, ``BLOCK_TEXTS`` at most).
 
-    Yields the row of the first text with each block.
+    Null counts as empty. Yields the row of the first text with each block.
     """
     texts = texts.fill_null("") if texts.null_count else texts
     wide = pa.types.is_large_string(texts.type)
@@ -104,6 +104,7 @@ def blocks(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Block]]:
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        end = min(end, row + BLOCK_TEXTS)
         own = offsets[row:end + 1].astype(np.int64)
         yield row, Block(data[own[0]:own[-1]], own - own[0], lower)
         row = end
