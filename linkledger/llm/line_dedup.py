@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.llm.hashing import SPACES
-from linkledger.llm.repeats import maybe_repeated, seen_again
+from linkledger.llm.repeats import maybe_in, seen_again
 from linkledger.llm.rows import KEYS, attach, replace_text, with_row_keys
 from linkledger.llm.storage import stored
 from linkledger.sources.tables import table_path
@@ -61,7 +61,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
             found = [sorted(_distinct_keys(text)) for text in _texts(batch.column(2))]
             rows = np.repeat(np.arange(len(found)), [len(keys) for keys in found])
             keys = [key for one in found for key in one]
-            chosen = np.flatnonzero(maybe_repeated(again.value, _filter_keys(keys)))
+            chosen = np.flatnonzero(maybe_in(again.value, _filter_keys(keys)))
             rows = pa.array(rows[chosen])
             yield pa.record_batch([pa.array([keys[i] for i in chosen], pa.binary()), batch.column(0).take(rows),
                                    batch.column(1).take(rows), batch.column(3).take(rows)],

@@ -26,19 +26,21 @@ def _places(keys: np.ndarray, table: int, bits: int) -> np.ndarray:
     return (keys >> np.uint64(table * (64 - bits))) & np.uint64((1 << bits) - 1)
 
 
-def maybe_repeated(seen_again: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """True for each 64-bit key that may occur more than once; never false for one that does."""
-    bits = int(seen_again.shape[1] * 8).bit_length() - 1
+def maybe_in(seen: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for each 64-bit key that the filter may hold; never false for one that it holds."""
+    bits = int(seen.shape[1] * 8).bit_length() - 1
     found = np.ones(len(keys), bool)
     for table in range(TABLES):
         place = _places(keys, table, bits)
-        found &= (seen_again[table][place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        found &= (seen[table][place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return found
 
 
-def seen_again(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int = DEFAULT_BITS) -> np.ndarray:
+def seen_again(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int = DEFAULT_BITS,
+               times: int = 2) -> np.ndarray:
     """The seen-again filter over the keys that ``keys_of`` takes from each batch of ``frame``.
 
+    With ``times`` 1 it is the filter of keys seen at all.
     ``keys_of`` returns well-mixed 64-bit keys, each as often as it should count.
     The result has one row of ``2**bits / 8`` bytes per table.
     """
@@ -64,13 +66,14 @@ def seen_again(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]
                 once, twice = np.frombuffer(once, np.uint8), np.frombuffer(twice, np.uint8)
                 before, again = held.get(piece, (np.zeros_like(once), np.zeros_like(once)))
                 held[piece] = before | once, again | twice | (before & once)
-        for piece, (_, again) in held.items():
-            yield pa.record_batch([pa.array([piece], pa.int32()), pa.array([again.tobytes()])], ["piece", "twice"])
+        for piece, filters in held.items():
+            yield pa.record_batch([pa.array([piece], pa.int32()), pa.array([filters[times - 1].tobytes()])],
+                                  ["piece", "seen"])
 
     merged = (frame.mapInArrow(fill, "piece int, once binary, twice binary")
-              .repartition("piece").mapInArrow(merge, "piece int, twice binary"))
+              .repartition("piece").mapInArrow(merge, "piece int, seen binary"))
     width = min(PIECE, 1 << bits - 3)
     out = np.zeros((TABLES * (1 << bits - 3) // width, width), np.uint8)
     for row in merged.toLocalIterator():
-        out[row.piece] = np.frombuffer(row.twice, np.uint8)
+        out[row.piece] = np.frombuffer(row.seen, np.uint8)
     return out.reshape(TABLES, -1)
