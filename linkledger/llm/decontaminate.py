@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.llm.rows import KEYS, with_row_keys
+from linkledger.llm.storage import limit_batches
 from linkledger.sources.tables import table_path
 
 GROUP_CHARS = 4_000_000
@@ -115,6 +116,7 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
                id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """A row per document and item found in it: ids, ``distance`` and ``match_end`` (in the normalised text)."""
+    limit_batches(docs.sparkSession)
     kind, item_kind = dict(docs.dtypes)[id_col], dict(items.dtypes)[item_id]
     keyed = with_row_keys(docs, id_col, text_col).select(id_col, text_col, *KEYS)
     schema = f"_doc {kind}, {KEYS[0]} long, {KEYS[1]} int, _item {item_kind}, distance int, match_end long"

@@ -20,14 +20,14 @@ import pyarrow as pa
 WORD_BASE = 0x9E3779B97F4A7C15
 RUN_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 SPACES = b" \t\n\v\f\r"
-BLOCK_BYTES, BLOCK_TEXTS = 1 << 20, 1 << 12
+BLOCK_BYTES, BLOCK_TEXTS = (1 << 20) - 1, 1 << 12
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
-@lru_cache(maxsize=16)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``base`` and of its inverse, up to ``size``."""
     out = []
@@ -39,7 +39,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _power_table(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(16, length.bit_length()))
+    return _powers(base, 1 << max(20, length.bit_length()))
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""",
@@ -180,6 +180,7 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
     """The pages with a column of their main text: blocks in page order, joined by one space."""
+    limit_batches(pages.sparkSession)
     least = F.when(F.col("marked"), ARTICLE_THRESHOLD).otherwise(THRESHOLD)
     noise = stored(
         style_tree(pages, url_col, html_col).where(F.col("importance") < least)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkledger.llm.hashing import SPACES
 from linkledger.llm.repeats import maybe_in, seen_again
 from linkledger.llm.rows import KEYS, attach, replace_text, with_row_keys
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
 
@@ -51,6 +51,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
 
     With ``keep_first``, the first line of the document with the smallest id stays.
     """
+    limit_batches(docs.sparkSession)
+
     def all_keys(batch: pa.RecordBatch) -> np.ndarray:
         return _filter_keys([key for text in _texts(batch.column(0)) for key in _distinct_keys(text)])
 

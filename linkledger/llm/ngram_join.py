@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from linkledger.llm.components import connected_components
 from linkledger.llm.hashing import Block, Runs, blocks, mix
 from linkledger.llm.rows import KEYS, with_row_keys
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
 ROWS_PER_KEY = 5
@@ -210,6 +210,7 @@ def _tasks(members: DataFrame, percent: int) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Per document: id, row keys, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
+    limit_batches(docs.sparkSession)
     keys = key_count(percent)
     keyed = with_row_keys(docs.select(id_col, text_col), id_col, text_col)
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from linkledger.llm.hashing import Block, Runs, blocks
 from linkledger.llm.repeats import maybe_in, seen_again
 from linkledger.llm.rows import KEYS, attach, replace_text, with_row_keys
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
 ANCHOR_WORDS = 8
@@ -73,6 +73,7 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 def repeated_spans(keyed_docs: DataFrame, text_col: str, length: int) -> DataFrame:
     """Per row key, ``_spans``: the word ranges (start, end) of phrases and windows that occur elsewhere."""
+    limit_batches(keyed_docs.sparkSession)
     context = keyed_docs.sparkSession.sparkContext
     texts = keyed_docs.select(text_col, *KEYS)
 

@@ -45,15 +45,17 @@ def seen_again(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]
     The result has one row of ``2**bits / 8`` bytes per table.
     """
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((TABLES, 1 << bits), np.uint8)
+        filters = np.zeros((TABLES, 2, 1 << bits - 3), np.uint8)
         for batch in batches:
             keys = keys_of(batch)
-            for table in range(TABLES):
-                place, times = np.unique(_places(keys, table, bits), return_counts=True)
-                counts[table][place] = np.minimum(2, counts[table][place] + np.minimum(times, 2)).astype(np.uint8)
-        for table in range(TABLES):
-            once = np.packbits(counts[table] > 0, bitorder="little").reshape(-1, min(PIECE, 1 << bits - 3))
-            twice = np.packbits(counts[table] > 1, bitorder="little").reshape(once.shape)
+            for table, (once, twice) in enumerate(filters):
+                place, count = np.unique(_places(keys, table, bits), return_counts=True)
+                byte, bit = place >> np.uint64(3), np.left_shift(1, place & np.uint64(7), dtype=np.uint64).astype(np.uint8)
+                known = (count > 1) | (once[byte] & bit > 0)
+                np.bitwise_or.at(once, byte, bit)
+                np.bitwise_or.at(twice, byte[known], bit[known])
+        for table, packed in enumerate(filters):
+            once, twice = packed.reshape(2, -1, min(PIECE, 1 << bits - 3))
             for piece in np.flatnonzero(once.any(axis=1)):
                 yield pa.record_batch([pa.array([table * len(once) + piece], pa.int32()),
                                        pa.array([once[piece].tobytes()]), pa.array([twice[piece].tobytes()])],

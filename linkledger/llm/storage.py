@@ -1,8 +1,8 @@
-"""Intermediate tables that outlive the executor that wrote them."""
+"""Intermediate tables that outlive the executor that wrote them, and bounded batches of texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linkledger.session import run_folder
 
@@ -17,3 +17,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = run_folder(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` rows at a time between Spark and Python.
+
+    Spark's default of 10,000 suits numbers; with texts a batch would take tens
+    of megabytes several times over in every task.  A lower setting is kept.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))

@@ -24,6 +24,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkledger.llm.storage import limit_batches
 from linkledger.sources.tables import table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,6 +81,7 @@ def read_ranks(path: str) -> bytes:
 def line_tokens_job(spark: SparkSession, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Tokens of every document and of each of its lines, with a byte-level vocabulary."""
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    limit_batches(spark)
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     return docs.select("doc_id", section_tokens("text", ranks).alias("line_tokens")).select(
         "doc_id", F.aggregate("line_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_tokens"),

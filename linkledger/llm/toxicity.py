@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.llm.hashing import blocks
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
 # Letters that a sign may stand for.
@@ -194,6 +194,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.5) -> tuple[float,
 
 def fit(docs: DataFrame, labelled: DataFrame, max_labelled: int = 24_000, text_col: str = "text") -> Model:
     """Learn from ``docs`` (all texts) and ``labelled`` (columns ``text`` and ``toxic``, 0 or 1)."""
+    limit_batches(docs.sparkSession)
     letters = letter_model(docs, text_col)
     labelled = labelled.where("text is not null and toxic in (0, 1)").select(
         "text", F.col("toxic").cast("int").alias("toxic"), (F.xxhash64("text") % 1_000_000).alias("draw"))
@@ -244,6 +245,7 @@ def fit(docs: DataFrame, labelled: DataFrame, max_labelled: int = 24_000, text_c
 
 def toxicity(model: Model, text: str, spark: SparkSession) -> Column:
     """Probability, 0 to 1, that a text column is toxic."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

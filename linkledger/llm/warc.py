@@ -29,7 +29,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import limit_batches, stored
 from linkledger.session import run_folder
 from linkledger.sources.tables import table_path
 
@@ -161,6 +161,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100, id_col:
     Every task attempt writes files of its own; only those of finished attempts
     are in the returned table, so a repeated task adds no record.
     """
+    limit_batches(pages.sparkSession)
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     records = pages.select(F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("_order"),
