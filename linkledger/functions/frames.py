@@ -54,11 +54,6 @@ def page_per(df: DataFrame, keys: Sequence[str], order: Sequence[Column], page_n
     return numbered.filter((F.col(pos_col) <= last) & (F.col(pos_col) >= first))
 
 
-def with_total(df: DataFrame, source: DataFrame, name: str = "total") -> DataFrame:
-    """Attach ``count(source)`` to every row as a scalar subquery."""
-    return df.withColumn(name, source.select(F.count(F.lit(1))).scalar())
-
-
 def with_group_total(df: DataFrame, source: DataFrame, keys: Sequence[str],
                      name: str = "total") -> DataFrame:
     """Attach the row count of ``source`` per ``keys`` (partially aggregated)."""

@@ -6,10 +6,11 @@ comparable struct, usable with ``max_by``/``min_by`` and as a join condition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
+from linkledger.session import run_folder
 
 
 def calls(api_calls: DataFrame, method: str, path_pattern: str) -> DataFrame:
@@ -28,22 +29,22 @@ def path_id(pattern: str, group: int = 1) -> Column:
 
 
 def new_ids(df: DataFrame, existing: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
-    """Assign ids after the current maximum, in ``order``.
+    """Assign ids after the current maximum, in ``order``, without gaps or repeats.
 
-    Uses ``monotonically_increasing_id`` ranks per partition turned into dense
-    offsets through a per-partition count, so no single-partition window is
-    needed however many rows are inserted.
+    The sorted rows are stored once with their partition and place in it.  Both
+    the partitions' sizes and the rows are then read from that table, since
+    sorting twice may cut the partitions differently.
     """
+    spark = df.sparkSession
+    path = run_folder(spark, "numbered_rows")
+    df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    part = F.shiftright("_place", 33)
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     base = existing.select(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id())
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
-    offsets = counts.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    ranked = sorted_df.join(F.broadcast(offsets), "_pid").withColumn(
-        "_local", F.col("_mid") - F.min("_mid").over(Window.partitionBy("_pid")))
-    return ranked.withColumn(
-        id_col, base + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + 1).drop(
-        "_pid", "_mid", "_n", "_off", "_local")
+    local = F.col("_place") - F.shiftleft(part, 33)
+    # one row per partition of the sort, so the broadcast stays small
+    return rows.withColumn("_part", part).join(F.broadcast(offsets), "_part").withColumn(
+        id_col, base + F.col("_offset") + local + 1).drop("_place", "_part", "_offset")

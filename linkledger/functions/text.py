@@ -33,8 +33,3 @@ def like_pattern(term: str | None) -> str:
 def contains_ci(col: Column, term: str | None) -> Column:
     """Case-insensitive contains with SQL wildcards; NULL never matches."""
     return F.coalesce(col.ilike(like_pattern(term)), F.lit(False))
-
-
-def blank_to_null(col: Column) -> Column:
-    """NULL for NULL or a string that is empty after trimming spaces."""
-    return F.when(F.trim(col) == "", F.lit(None)).otherwise(col)

@@ -51,11 +51,20 @@ def distinct_hits(requests: DataFrame) -> DataFrame:
     return requests.repartition("request_id").dropDuplicates(["request_id"])
 
 
-def _links_by_code(links: DataFrame) -> DataFrame:
-    """One link per exact short code (the lowest id if a code repeats)."""
-    first = links.filter(F.col("short_code").isNotNull()).groupBy("short_code").agg(
-        F.min(F.struct("id", "user_id", "is_hidden", "expires_at", "password")).alias("l"))
-    return first.select(
+def links_by_code(links: DataFrame) -> DataFrame:
+    """One link per exact short code (the lowest id if a code repeats).
+
+    Only repeated codes are aggregated.  Adaptive execution splits a join at a hot
+    code only if both sides were shuffled for that join.  The repeated codes are
+    therefore taken out by the reversed code, which leaves no partitioning that
+    the next join could reuse.
+    """
+    coded = links.filter(F.col("short_code").isNotNull()).select(
+        "short_code", F.struct("id", "user_id", "is_hidden", "expires_at", "password").alias("l"))
+    repeated = coded.groupBy("short_code").agg(F.count(F.lit(1)).alias("_n"), F.min("l").alias("l")).filter("_n > 1")
+    backwards = repeated.select(F.reverse("short_code").alias("_code"))
+    once = coded.withColumn("_code", F.reverse("short_code")).join(backwards, "_code", "left_anti").drop("_code")
+    return once.unionByName(repeated.drop("_n")).select(
         "short_code", F.col("l.id").alias("link_id"), F.col("l.user_id").alias("owner_id"),
         F.col("l.is_hidden").alias("is_hidden"), F.col("l.expires_at").alias("expires_at"),
         F.col("l.password").alias("link_password"))
@@ -67,7 +76,7 @@ def resolve(hits: DataFrame, links: DataFrame, domains: DataFrame) -> DataFrame:
     The host never changes which link is found; it only tells whether the hit
     came through a verified domain of the link's owner.
     """
-    found = hits.join(_links_by_code(links), "short_code", "left")
+    found = hits.join(links_by_code(links), "short_code", "left")
     verified = (domains.filter(F.col("is_verified") == F.lit(True))
                 .select(F.col("domain").alias("host"), F.col("user_id").alias("owner_id"))
                 .dropDuplicates().withColumn("_domain_match", F.lit(True)))
@@ -105,7 +114,7 @@ def access_grants(calls: DataFrame, links: DataFrame) -> DataFrame:
     tried = unlocks.select(
         "visitor_id", "ts", F.regexp_extract("path", r"^/(.+)/access\z", 1).alias("short_code"),
         J.string_field(body, "password").alias("given"))
-    protected = _links_by_code(links).filter(
+    protected = links_by_code(links).filter(
         F.col("link_password").isNotNull() & (F.col("link_password") != ""))
     ok = tried.join(protected, "short_code").filter(F.col("given") == F.col("link_password"))
     return ok.select("visitor_id", "link_id", F.col("ts").alias("grant_ts"))

@@ -131,11 +131,11 @@ def ledger_reconciliation(links: DataFrame, views: DataFrame, ledger: DataFrame)
     return out.withColumn("consistent", (F.col("clicks_gap") == 0) & (F.col("earnings_gap") == 0))
 
 
-def unique_visitors(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL visitors per resolved link (HyperLogLog++).
+def unique_visitors(hits: DataFrame) -> DataFrame:
+    """Distinct non-NULL visitors per resolved link.
 
-    The sketch is merged map-side, so the hot link costs one sketch per
-    partition; at ``rsd=0.01`` the error stays far inside 5% for every link.
+    Each (link, visitor) pair is reduced to one row first, so a hot link is
+    spread over its visitors and no link needs a sketch.
     """
-    return hits.filter(F.col("link_id").isNotNull()).groupBy("link_id").agg(
-        F.approx_count_distinct("visitor_id", rsd).cast("bigint").alias("unique_visitors"))
+    pairs = hits.filter(F.col("link_id").isNotNull()).select("link_id", "visitor_id").distinct()
+    return pairs.groupBy("link_id").agg(F.count("visitor_id").alias("unique_visitors"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
 from linkledger.functions.requests import calls
+from linkledger.operators.clicks import links_by_code
 from linkledger.session import run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import load_tables
@@ -77,7 +78,7 @@ def shares(api_calls: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame
                            _nonempty_text(v, "chatId").alias("chat_id"))
     ok = F.col("message_id").isNotNull() & F.col("chat_id").isNotNull()
     rejected = typed.filter(~ok).select("call_id", F.lit("missing_message_or_chat").alias("reason"))
-    codes = links.groupBy("short_code").agg(F.min("id").alias("link_id"))
+    codes = links_by_code(links).select("short_code", "link_id")
     accepted = typed.filter(ok).join(codes, "short_code", "left").select(
         "call_id", "link_id", "message_id", "chat_id", F.col("ts").alias("shared_at"))
     return accepted, rejected

@@ -3,10 +3,8 @@
 The decided hits are checkpointed once to the cluster's shared checkpoint
 folder; clicks, rejected hits and both ledgers are written from that cut, so a
 lost executor recomputes from the checkpoint rather than from the raw log.
-Every output is keyed by ``batch_id``: clicks are partitioned by (date,
-batch_id) and the other outputs by batch_id, all with dynamic partition
-overwrite, so re-running a batch replaces exactly its own rows and pays nothing
-twice.  Each batch also posts its per-link and per-publisher totals; the counter
+Every output has a folder per ``batch_id`` that a re-run replaces as a whole, so
+a batch leaves exactly the rows of its last run and pays nothing twice.  Each batch also posts its per-link and per-publisher totals; the counter
 and balance snapshots are the stored snapshots plus the combined totals of
 every posted batch, never incremented in place and never re-read from the
 click history.
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from linkledger.operators import clicks as C
 from linkledger.operators import ledgers as G
 from linkledger.session import ensure_checkpoint_dir, run_folder
-from linkledger.sources.sinks import write_parquet
+from linkledger.sources.sinks import write_batch, write_parquet
 from linkledger.sources.tables import Tables, load_tables
 
 DEFAULT_BATCH = "0"
@@ -50,23 +48,27 @@ def clicks_of(decided: DataFrame, keep_code: bool = False) -> DataFrame:
     return decided.filter(F.col("admitted")).select(*cols)
 
 
+def write_outputs(decided: DataFrame, clicks: DataFrame, commissions: DataFrame, out: str, batch_id: int | str) -> None:
+    """Replace every output of batch ``batch_id``, with its totals per link and publisher for the snapshots."""
+    def write(name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
+        write_batch(rows, os.path.join(out, name), batch_id, partition_by)
+
+    write("clicks", clicks.drop("short_code").withColumn("date", F.to_date("clicked_at")), ["date"])
+    write("rejected_hits", decided.filter(~F.col("admitted")).select(
+        "request_id", "link_id", "verdict", "ts", F.to_date("ts").alias("date")), ["date"])
+    write("platform_ledger", G.platform_shares(clicks))
+    write("referral_ledger", commissions)
+    write("link_deltas", G.link_deltas(clicks))
+    write("balance_deltas", G.balance_deltas(clicks, commissions))
+
+
 def post_batch(t: Tables, requests: DataFrame, out: str, batch_id: str) -> None:
     """Price one batch of hits and write every output for ``batch_id``."""
     ensure_checkpoint_dir(t.spark)
     decided = decided_hits(t, requests).checkpoint(eager=True)
     clicks = clicks_of(decided, keep_code=True).cache()
-    tag = F.lit(str(batch_id)).alias("batch_id")
-    write_parquet(clicks.drop("short_code").select("*", F.to_date("clicked_at").alias("date"), tag),
-                  os.path.join(out, "clicks"), ["date", "batch_id"])
-    write_parquet(decided.filter(~F.col("admitted")).select("request_id", "link_id", "verdict", "ts", tag),
-                  os.path.join(out, "rejected_hits"), ["batch_id"])
-    write_parquet(G.platform_shares(clicks).select("*", tag), os.path.join(out, "platform_ledger"), ["batch_id"])
     commissions = G.referral_commissions(clicks, t.publishers)
-    write_parquet(commissions.select("*", tag), os.path.join(out, "referral_ledger"), ["batch_id"])
-    # per-link and per-publisher totals of this batch, so snapshots never re-read the click history
-    write_parquet(G.link_deltas(clicks).select("*", tag), os.path.join(out, "link_deltas"), ["batch_id"])
-    write_parquet(G.balance_deltas(clicks, commissions).select("*", tag), os.path.join(out, "balance_deltas"),
-                  ["batch_id"])
+    write_outputs(decided, clicks, commissions, out, batch_id)
     clicks.unpersist()
 
 

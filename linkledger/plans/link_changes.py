@@ -101,7 +101,7 @@ def _action_requests(api_calls: DataFrame) -> DataFrame:
     """Bulk actions and both single deletes as (call, caller, admin route, action, target ids)."""
     bulk = calls(api_calls, "POST", r"^/api/links/bulk-action\z")
     v = F.col("v")
-    ids_ok = J.field_type(v, "linkIds").startswith("ARRAY<") & (F.size(J.bigint_array(v, "linkIds")) > 0) & ~(
+    ids_ok = (J.field_type(v, "linkIds") == "ARRAY<BIGINT>") & (F.size(J.bigint_array(v, "linkIds")) > 0) & ~(
         F.exists(J.bigint_array(v, "linkIds"), lambda x: x.isNull()))
     bulk_t = bulk.select(
         "call_id", "ts", "user_id", "is_admin", F.lit(False).alias("admin_route"),
@@ -134,8 +134,9 @@ def bulk_actions(api_calls: DataFrame, links: DataFrame, views: DataFrame) -> tu
                                            F.explode(F.array_distinct("ids")).alias("id")))
     viewed = views.filter(F.col("link_id").isNotNull()).select(F.col("link_id").alias("id")).distinct().withColumn(
         "_viewed", F.lit(True))
-    known = links.select("id", F.col("user_id").alias("_owner")).join(viewed, "id", "left")
-    t = targets.join(known, "id", "left").withColumn("_exists", F.col("_owner").isNotNull() | F.col("_viewed"))
+    known = links.select("id", F.col("user_id").alias("_owner"), F.lit(True).alias("_exists")).join(
+        viewed, "id", "left")
+    t = targets.join(known, "id", "left")
     failing = t.filter((F.col("action") == "delete") & F.coalesce(F.col("_viewed"), F.lit(False))).select(
         "call_id").distinct().withColumn("_failed", F.lit(True))
     t = t.join(failing, "call_id", "left").withColumn("_failed", F.coalesce(F.col("_failed"), F.lit(False)))
@@ -254,7 +255,7 @@ def _import_rows(api_calls: DataFrame, links: DataFrame, publishers: DataFrame)
                     F.coalesce(F.trim(F.col("url")).rlike(URL_PATTERN), F.lit(False)).alias("url_ok"),
                     (F.col("alias").isNotNull() & (F.col("alias") != "")).alias("has_alias"),
                     F.coalesce(F.col("_alias_exists"), F.lit(False)).alias("alias_exists"),
-                    (has_expiry & ~F.coalesce(iso, F.lit(False))).alias("bad_expiry")))
+                    (has_expiry & ~F.coalesce(iso & parse_iso_utc(expires).isNotNull(), F.lit(False))).alias("bad_expiry")))
 
 
 def _import_fold(rows: DataFrame) -> DataFrame:

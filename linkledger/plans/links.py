@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.frames import top_k_per
 from linkledger.functions.periods import DEFAULT_AS_OF, LINK_DEFAULT, LINK_PERIODS, midnight, period_start, ts_lit
+from linkledger.operators.clicks import distinct_hits, links_by_code
 from linkledger.sources.schemas import MONEY
 from linkledger.sources.tables import load_tables
 
@@ -209,3 +210,37 @@ def link_stats_bundle_job(spark: SparkSession, location: str, period: str = LINK
                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, location)
     return link_stats_bundle(t.short_links, t.link_views, period, as_of)
+
+
+SWEEP_AS_OF = "2025-02-08 00:00:00"
+
+
+def link_expiry_sweep(links: DataFrame, requests: DataFrame, as_of: str = SWEEP_AS_OF) -> DataFrame:
+    """Links expired before ``as_of``, with the distinct hits they were refused from then until ``as_of``.
+
+    A hit asks for the link with exactly its code, the lowest id if several share it.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    expired = links.filter(F.col("expires_at") < now).select("id", "user_id", "short_code", "expires_at")
+    asked = links_by_code(links).filter(F.col("expires_at") < now).select(
+        "short_code", F.col("link_id").alias("id"), F.col("expires_at").alias("_expired"))
+    hits = requests.filter(F.col("ts") <= now).select("request_id", "short_code", "ts")
+    refused = (distinct_hits(hits).join(asked, "short_code").filter(F.col("ts") > F.col("_expired"))
+               .groupBy("id").agg(F.count(F.lit(1)).alias("refused_clicks"), F.max("ts").alias("last_refused_at")))
+    return expired.join(refused, "id", "left").withColumn("refused_clicks", F.coalesce("refused_clicks", F.lit(0)))
+
+
+def link_expiry_sweep_job(spark: SparkSession, location: str, as_of: str = SWEEP_AS_OF) -> DataFrame:
+    t = load_tables(spark, location)
+    return link_expiry_sweep(t.short_links, t.redirect_log, as_of)
+
+
+# Reference SQL: hits after expiry, by exact code, each request once.
+LINK_EXPIRY_SWEEP_SQL = """
+WITH h AS (SELECT DISTINCT request_id, short_code, ts FROM redirect_log WHERE ts <= TIMESTAMP '2025-02-08 00:00:00'),
+o AS (SELECT short_code, min(id) AS id FROM short_links GROUP BY short_code),
+r AS (SELECT l.id, count(*) AS n, max(h.ts) AS last
+      FROM h JOIN o USING (short_code) JOIN short_links l ON l.id = o.id WHERE h.ts > l.expires_at GROUP BY l.id)
+SELECT l.id, l.user_id, l.short_code, l.expires_at, coalesce(r.n, 0) AS refused_clicks, r.last AS last_refused_at
+FROM short_links l LEFT JOIN r ON r.id = l.id WHERE l.expires_at < TIMESTAMP '2025-02-08 00:00:00'
+"""

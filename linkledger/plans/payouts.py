@@ -18,6 +18,7 @@ from linkledger.sources.tables import load_tables
 
 DECISION_STATUSES = ["pending", "approved", "rejected"]
 MINIMUM, PREMIUM_MINIMUM = Decimal("10"), Decimal("5")
+LARGEST = Decimal("99999999.995")
 NUMERAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
@@ -106,9 +107,11 @@ def admissions(api_calls: DataFrame, publishers: DataFrame) -> DataFrame:
         outcome = row["static"]
         amount = None
         if row["amount_num"] is not None:
-            amount = Decimal(row["amount_num"]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            asked = Decimal(row["amount_num"])
+            # an amount that the column cannot hold is reported as NULL
+            amount = asked.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if abs(asked) < LARGEST else None
         if outcome is None:
-            if amount > state["balance"]:
+            if amount is None or amount > state["balance"]:
                 outcome = "insufficient_balance"
             else:
                 outcome = "accepted"
@@ -119,7 +122,13 @@ def admissions(api_calls: DataFrame, publishers: DataFrame) -> DataFrame:
                 "balance_after": str(state["balance"]) if known else None}
 
     schema = "call_id long, key long, has_user boolean, outcome string, amount string, balance_after string"
-    folded = ordered_scan(prepared, ["key"], ["ts", "call_id"], schema, start, step)
+    # requests without a known account depend on no other, and all anonymous ones would meet in one task
+    unknown = F.coalesce(F.col("static") == "unauthorized", F.lit(False))
+    aside = prepared.filter(unknown).select(
+        "call_id", "key", "has_user", F.col("static").alias("outcome"),
+        F.col("amount_num").try_cast(CENTS).cast("string").alias("amount"),
+        F.lit(None).cast("string").alias("balance_after"))
+    folded = ordered_scan(prepared.filter(~unknown), ["key"], ["ts", "call_id"], schema, start, step).unionByName(aside)
     return folded.select("call_id", F.when(F.col("has_user"), F.col("key")).alias("user_id"), "outcome",
                          F.col("amount").cast(CENTS).alias("amount"),
                          F.col("balance_after").cast(MONEY).alias("balance_after"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions.frames import top_k_per
@@ -566,8 +566,8 @@ def publisher_statistics_bundle(publishers: DataFrame, links: DataFrame, views:
         "user_id", F.struct("date", "views", "link_earnings", "daily_cpm", "referral_earnings").alias("s"))
     countries = publisher_countries(links, views, period, as_of).select(
         "user_id", F.struct("rank", "country", "views", "earnings").alias("s"))
-    devices = top_k_per(publisher_devices(links, views, period, as_of), ["user_id"],
-                        [F.col("views").desc(), F.col("device_type").asc()], 1_000).select(
+    by_views = Window.partitionBy("user_id").orderBy(F.col("views").desc(), F.col("device_type").asc())
+    devices = publisher_devices(links, views, period, as_of).withColumn("rank", F.row_number().over(by_views)).select(
         "user_id", F.struct("rank", "device_type", "views", "earnings").alias("s"))
     top = publisher_top_links(links, views, period, as_of).select(
         "user_id", F.struct("rank", "id", "short_code", "alias", "title", "views", "earnings").alias("s"))

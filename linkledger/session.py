@@ -9,6 +9,7 @@ jobs use ``try_*`` where a NULL is the intended result).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,11 +43,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared ``spark.checkpoint.dir``.
 
     Output that must survive the loss of an executor goes here.  When the
-    setting is missing (a bare local session), a fresh temporary folder is
-    configured as the checkpoint directory first.
+    setting is missing, a local session gets a fresh temporary folder; on a
+    cluster that folder would be another one on every machine, so it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="linkledger-ckpt-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)

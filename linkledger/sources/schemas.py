@@ -95,6 +95,8 @@ CHAT_UPDATES = _struct(
     ("message_id", LongType()), ("text", StringType()),
 )
 
+APP_LOG = _struct(("line_id", LongType()), ("line", StringType()))
+
 TABLES = {
     "publishers": PUBLISHERS,
     "short_links": SHORT_LINKS,
@@ -108,4 +110,5 @@ TABLES = {
     "owned_domains": OWNED_DOMAINS,
     "api_calls": API_CALLS,
     "chat_updates": CHAT_UPDATES,
+    "app_log": APP_LOG,
 }

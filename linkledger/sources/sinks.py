@@ -1,13 +1,15 @@
 """Writers for results and snapshots.
 
 Snapshots and ledgers are written as Parquet; a job that changes a table writes
-a new snapshot folder and never updates files in place.  Per-batch outputs are
-partitioned by ``batch_id`` (and date for clicks) and written with dynamic
-partition overwrite, so re-running a batch replaces exactly its own partitions.
+a new snapshot folder and never updates files in place.  Per-batch outputs have
+a folder per ``batch_id`` (with dates below it for clicks) that is replaced as a
+whole, so re-running a batch leaves only its new rows, even if there are none.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 
 
@@ -22,6 +24,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int | str, partition_by: list[str] | None = None) -> None:
+    """Replace everything that batch ``batch_id`` has in the table at ``path`` by ``df``.
+
+    With ``partition_by``, each of its values becomes about one file.
+    """
+    if partition_by:
+        df = df.repartition(*partition_by)
+    write_parquet(df, os.path.join(path, f"batch_id={batch_id}"), partition_by, dynamic=False)
+
+
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """JSON lines with NULL fields written as ``null`` instead of being dropped."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)

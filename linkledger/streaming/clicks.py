@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 
 from linkledger.operators import clicks as C
 from linkledger.operators import ledgers as G
-from linkledger.plans.ingest import clicks_of, decided_hits
+from linkledger.plans.ingest import clicks_of, decided_hits, write_outputs
 from linkledger.session import ensure_checkpoint_dir, run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import Tables, load_tables
-from linkledger.streaming.common import ensure_table, posted_keys, read_stream, write_partitions
+from linkledger.streaming.common import ensure_table, posted_keys, read_stream
 
 CLICKS_SCHEMA = ("request_id bigint, link_id bigint, user_id bigint, ip string, country string, "
                  "device_type string, browser string, os string, referrer string, earnings decimal(18,9), "
@@ -48,8 +48,8 @@ LINK_DELTA_SCHEMA = "link_id bigint, n bigint, earnings decimal(18,9), last time
 BALANCE_DELTA_SCHEMA = "id bigint, earned decimal(18,9), commission decimal(18,9), batch_id bigint"
 
 OUTPUTS = {
-    "clicks": (CLICKS_SCHEMA, ["date", "batch_id"]),
-    "rejected_hits": (REJECTED_SCHEMA, ["date", "batch_id"]),
+    "clicks": (CLICKS_SCHEMA, ["batch_id", "date"]),
+    "rejected_hits": (REJECTED_SCHEMA, ["batch_id", "date"]),
     "platform_ledger": (PLATFORM_SCHEMA, ["batch_id"]),
     "referral_ledger": (REFERRAL_SCHEMA, ["batch_id"]),
     "link_deltas": (LINK_DELTA_SCHEMA, ["batch_id"]),
@@ -76,19 +76,8 @@ def post_micro_batch(t: Tables, batch: DataFrame, out: str, batch_id: int) -> No
     ensure_checkpoint_dir(spark)
     # cut the lineage before writing: the anti join reads partitions that the writes below replace
     decided = decided_hits(t, fresh_hits(spark, batch, out, batch_id)).checkpoint(eager=True)
-    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
     clicks = clicks_of(decided, keep_code=True)
-    write_partitions(clicks.drop("short_code").select("*", F.to_date("clicked_at").alias("date"), tag),
-                     _path(out, "clicks"), ["date", "batch_id"])
-    write_partitions(decided.filter(~F.col("admitted")).select("request_id", "link_id", "verdict", "ts",
-                                                                F.to_date("ts").alias("date"), tag),
-                     _path(out, "rejected_hits"), ["date", "batch_id"])
-    write_partitions(G.platform_shares(clicks).select("*", tag), _path(out, "platform_ledger"), ["batch_id"])
-    commissions = G.referral_commissions(clicks, t.publishers)
-    write_partitions(commissions.select("*", tag), _path(out, "referral_ledger"), ["batch_id"])
-    write_partitions(G.link_deltas(clicks).select("*", tag), _path(out, "link_deltas"), ["batch_id"])
-    write_partitions(G.balance_deltas(clicks, commissions).select("*", tag), _path(out, "balance_deltas"),
-                     ["batch_id"])
+    write_outputs(decided, clicks, G.referral_commissions(clicks, t.publishers), out, batch_id)
 
 
 def posted(spark: SparkSession, out: str, name: str) -> DataFrame:

@@ -7,26 +7,28 @@ aligned to midnight UTC:
   addresses ``::1`` and ``127.0.0.1`` are exempt;
 * ``auth``: paths under ``/auth/``, one-hour windows, budget 10.
 
-The watermark (one window length behind the latest call by default) bounds
-the state to the open windows of each IP.  Counts are emitted in update mode
-through ``foreachBatch``; every micro-batch writes its over-budget rows under
-its batch id with dynamic partition overwrite, and a window's final count is
-the largest one posted for it, since counts only grow.
+Every micro-batch counts its own calls and posts the counts under its batch id,
+so a replayed batch replaces its rows.  A window's count is the sum over all
+batches.  The stream keeps no state, which leaves nothing to bound, and a call
+counts however late it arrives; a watermark would drop it.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkledger.functions.zones import utc_instant, utc_wall
 from linkledger.session import run_folder
-from linkledger.streaming.common import ensure_table, read_stream, write_partitions
+from linkledger.sources.sinks import write_batch
+from linkledger.streaming.common import ensure_table, read_stream
 
-OVER_BUDGET_SCHEMA = ("limiter string, ip string, window_start timestamp_ntz, window_end timestamp_ntz, "
+COUNTS_SCHEMA = ("limiter string, ip string, window_start timestamp_ntz, window_end timestamp_ntz, "
                       "requests bigint, batch_id bigint")
 
 
@@ -46,60 +48,45 @@ LIMITERS = (
 )
 
 
-def limited_calls(calls: DataFrame, limiter: Limiter) -> DataFrame:
-    """The calls a limiter counts, with an event-time column for the watermark."""
+def window_counts(calls: DataFrame, limiter: Limiter) -> DataFrame:
+    """Calls that a limiter counts, per IP and window."""
     chosen = calls.filter(F.col("path").startswith(limiter.prefix) & F.col("ip").isNotNull())
     if limiter.exempt:
         chosen = chosen.filter(~F.col("ip").isin(*limiter.exempt))
-    # windows and watermarks need a zoned timestamp
-    return chosen.select("ip", utc_instant(F.col("ts")).alias("event_time"))
-
-
-def window_counts(calls: DataFrame, limiter: Limiter, delay: str | None = None) -> DataFrame:
-    """Calls per IP and window; with a streaming ``calls``, state is bounded by the watermark."""
-    counted = limited_calls(calls, limiter)
-    if calls.isStreaming:
-        counted = counted.withWatermark("event_time", delay or limiter.window)
-    return counted.groupBy("ip", F.window("event_time", limiter.window).alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"))
-
-
-def over_budget(counts: DataFrame, limiter: Limiter) -> DataFrame:
-    return counts.filter(F.col("requests") > limiter.budget).select(
+    # windows need a zoned timestamp
+    timed = chosen.select("ip", F.window(utc_instant(F.col("ts")), limiter.window).alias("w"))
+    return timed.groupBy("ip", "w").agg(F.count(F.lit(1)).alias("requests")).select(
         F.lit(limiter.name).alias("limiter"), "ip", utc_wall(F.col("w.start")).alias("window_start"),
-        utc_wall(F.col("w.end")).alias("window_end"), F.col("requests").cast("bigint").alias("requests"))
+        utc_wall(F.col("w.end")).alias("window_end"), "requests")
+
 
+def over_budget(spark: SparkSession, out: str) -> DataFrame:
+    """The windows whose posted counts add up to more than the budget."""
+    posted = spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(out, "window_counts"))
+    total = posted.groupBy("limiter", "ip", "window_start", "window_end").agg(F.sum("requests").alias("requests"))
+    budget = F.create_map(*[F.lit(x) for limiter in LIMITERS for x in (limiter.name, limiter.budget)])
+    return total.filter(F.col("requests") > F.element_at(budget, F.col("limiter")))
 
-def final_windows(spark: SparkSession, out: str) -> DataFrame:
-    posted = spark.read.schema(OVER_BUDGET_SCHEMA).parquet(os.path.join(out, "over_budget"))
-    return posted.groupBy("limiter", "ip", "window_start", "window_end").agg(
-        F.max("requests").alias("requests"))
 
+def start_limiters(spark: SparkSession, calls: DataFrame, out: str) -> StreamingQuery:
+    """Start the stream that posts the counts of every limiter."""
+    path = os.path.join(out, "window_counts")
+    ensure_table(spark, path, COUNTS_SCHEMA, ["batch_id"])
 
-def start_limiters(spark: SparkSession, calls: DataFrame, out: str, delay: str | None = None) -> list:
-    """Start one streaming query per limiter; returns the running queries."""
-    path = os.path.join(out, "over_budget")
-    ensure_table(spark, path, OVER_BUDGET_SCHEMA, ["limiter", "batch_id"])
-    queries = []
-    for limiter in LIMITERS:
-        def post(df: DataFrame, batch_id: int, limiter: Limiter = limiter) -> None:
-            rows = over_budget(df, limiter).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            write_partitions(rows, path, ["limiter", "batch_id"])
+    def post(batch: DataFrame, batch_id: int) -> None:
+        counts = reduce(DataFrame.unionByName, [window_counts(batch, limiter) for limiter in LIMITERS])
+        write_batch(counts, path, batch_id)
 
-        q = (window_counts(calls, limiter, delay).writeStream.outputMode("update").foreachBatch(post)
-             .option("checkpointLocation", os.path.join(out, "checkpoint", limiter.name))
-             .trigger(availableNow=True).start())
-        queries.append(q)
-    return queries
+    return (calls.writeStream.foreachBatch(post).option("checkpointLocation", os.path.join(out, "checkpoint"))
+            .trigger(availableNow=True).start())
 
 
 def rate_limit_stream(spark: SparkSession, location: str, out: str | None = None,
                       max_files: int | None = None) -> DataFrame:
     """Run both limiters over the whole API call stream; returns every over-budget window."""
     target = out or run_folder(spark, "rate_limit_stream")
-    for q in start_limiters(spark, read_stream(spark, location, "api_calls", max_files), target):
-        q.awaitTermination()
-    return final_windows(spark, target).select("limiter", "ip", "window_start", "window_end", "requests")
+    start_limiters(spark, read_stream(spark, location, "api_calls", max_files), target).awaitTermination()
+    return over_budget(spark, target).select("limiter", "ip", "window_start", "window_end", "requests")
 
 
 # Reference SQL: calls per limiter, IP and aligned window, kept when over the budget.
