@@ -102,12 +102,23 @@ def lattice(word: str) -> list[list[tuple[str, float]]]:
     return out
 
 
+def spaced_lattice(letters: str) -> list[list[tuple[str, float]]]:
+    """The readings of letters set apart: between any two, words may join or end."""
+    gap = [("", 0.0), (" ", MERGE_COST)]
+    return [options for letter in letters for options in (*lattice(letter), gap)][:-1]
+
+
 def restore(word: str, model: np.ndarray) -> str:
     """The likeliest plain word behind ``word`` (lower case)."""
+    return decode(lattice(word), model)
+
+
+def decode(readings: list[list[tuple[str, float]]], model: np.ndarray) -> str:
+    """The likeliest path through a lattice of readings, by Viterbi search."""
     start = (26 * LETTERS + 26) * LETTERS + 26
     keep = LETTERS ** (ORDER - 1)
     paths = {start: (0.0, "")}
-    for options in [*lattice(word), [(" ", 0.0)]]:
+    for options in [*readings, [(" ", 0.0)]]:
         reached: dict[int, tuple[float, str]] = {}
         for context, (score, text) in paths.items():
             for letters, cost in options:
@@ -127,7 +138,8 @@ def plain_words(text: str | None, model: np.ndarray, known: dict[str, str]) -> s
     text = (text or "").lower()
     words = set(text.split())
     for spaced in SPACED.finditer(text):
-        words.add(re.sub(r"[ .\-_*]", "", spaced[0]))
+        letters = re.sub(r"[ .\-_*]", "", spaced[0])
+        words |= {letters, *decode(spaced_lattice(letters[:100]), model).split()}
     out = set()
     for word in words:
         plain = known.get(word)
