@@ -70,7 +70,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, segments: int, w
             "query", "segment", F.explode(F.transform(F.lit(masks), lambda m: F.col("_own").bitwiseXOR(m))).alias("value"))
         # A code can be met in several segments; it counts where its difference is least, the first of equals.
         met_at = F.array_min(F.transform("_bits", lambda bits, at: bits * segments + at))
-        found = (probes.join(index, ["segment", "value"]).withColumn("_bits", _differences("query", "code"))
+        # Spark takes the probes for as small as the queries they come from, and would broadcast them.
+        found = (probes.hint("merge").join(index, ["segment", "value"]).withColumn("_bits", _differences("query", "code"))
                  .where(met_at == radius * segments + F.col("segment"))
                  .select("query", F.explode("ids").alias("id"),
                          F.aggregate("_bits", F.lit(0), lambda a, b: a + b).alias("distance")))
@@ -96,12 +97,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
                     vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank``, ``neighbor_id``, ``distance``: the k nearest rows by sign code for each query row.
 
-    Segments are about as wide as the row count has bits, which keeps the entries
-    per segment value few at every size.
+    Segments widen with the number of rows, which keeps the entries per segment
+    value few at every size; narrower ones would meet more rows, wider ones need
+    more lookups per round.
     """
     rows, size = vectors.where(F.col(vector_col).isNotNull()).agg(
         F.count(F.lit(1)), F.coalesce(F.max(F.size(vector_col)), F.lit(1))).first()
-    segments = max(1, round(max(1, size) / max(4, min(20, math.log2(rows + 1)))))
+    segments = max(1, round(max(1, size) / max(10, min(20, math.log2(rows + 1) - 4))))
     width = math.ceil(max(1, size) / segments)
     codes = stored(vectors.select(F.col(id_col).alias("id"), sign_code(vector_col, segments, width).alias("code"),
                                   F.coalesce(is_query, F.lit(False)).alias("asks")).where("code is not null"), "sign-codes")

@@ -139,7 +139,8 @@ def plain_words(text: str | None, model: np.ndarray, known: dict[str, str]) -> s
     words = set(text.split())
     for spaced in SPACED.finditer(text):
         letters = re.sub(r"[ .\-_*]", "", spaced[0])
-        words |= {letters, *decode(spaced_lattice(letters[:100]), model).split()}
+        # the first or last letter may be a word of its own beside the run
+        words |= {letters, letters[1:], letters[:-1], *decode(spaced_lattice(letters[:100]), model).split()}
     out = set()
     for word in words:
         plain = known.get(word)
