@@ -278,7 +278,7 @@ FROM j
 
 
 def link_unique_visitors_approx_job(spark: SparkSession, location: str) -> DataFrame:
-    """Approximate distinct visitors per link, to fill the never-written unique counter."""
+    """Distinct visitors per link, to fill the never-written unique counter."""
     t = _t(spark, location)
     resolved = C.resolve(C.distinct_hits(t.redirect_log), t.short_links, t.owned_domains)
     return G.unique_visitors(resolved)
