@@ -207,10 +207,10 @@ def decide_hits(requests: DataFrame, links: DataFrame, domains: DataFrame, calls
 
 
 def build_views(requests: DataFrame, links: DataFrame, domains: DataFrame, calls: DataFrame,
-                rates: DataFrame, ranges: DataFrame, keep_code: bool = False) -> DataFrame:
+                rates: DataFrame, ranges: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One priced click per admitted hit; the owner earns even when inactive.
 
-    With ``keep_code`` the link's short code is kept for the platform ledger.
+    ``keep`` names further columns of the hit to carry along.
     """
     admitted = decide_hits(requests, links, domains, calls).filter(F.col("admitted"))
     priced = price(locate(label_agents(admitted), ranges), rates)
@@ -218,6 +218,4 @@ def build_views(requests: DataFrame, links: DataFrame, domains: DataFrame, calls
         "request_id", "link_id", F.col("owner_id").alias("user_id"), "ip", "country", "device_type", "browser",
         "os", F.coalesce(F.col("referrer"), F.lit("")).alias("referrer"), "earnings", "platform_share",
         F.col("ts").alias("clicked_at")]
-    if keep_code:
-        cols.append("short_code")
-    return priced.select(*cols)
+    return priced.select(*cols, *keep)

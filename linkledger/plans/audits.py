@@ -8,11 +8,14 @@ next to the stored value, for every publisher and every calendar day at once.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkledger.plans import traffic
+from linkledger.session import ensure_checkpoint_dir
 from linkledger.sources.schemas import MONEY
 from linkledger.sources.tables import load_tables
 
@@ -129,3 +132,56 @@ SELECT d.date, coalesce(v.clicks, 0) AS clicks, coalesce(p.n, 0) AS platform_row
 FROM d LEFT JOIN v ON v.date = d.date LEFT JOIN p ON p.date = d.date LEFT JOIN r ON r.date = d.date
 WHERE d.date IS NOT NULL
 """
+
+
+def repeat_clicks(clicks: DataFrame, window: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Per link: all clicks, and those that follow another by the same visitor within ``window``.
+
+    Time is cut into slots of one window.  The click before is then in the same
+    slot or is the last one of the slot before, so a visitor who clicks without
+    end is spread over slots.  ``clicks`` is read twice.
+    """
+    size = window // timedelta(microseconds=1)
+    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("clicked_at"))
+    placed = clicks.select(
+        "link_id", "request_id", "earnings", "platform_share", F.nullif("visitor_id", F.lit("")).alias("visitor"),
+        at.alias("at")).withColumn("slot", F.floor(F.col("at") / F.lit(size)))
+    last = placed.filter(F.col("visitor").isNotNull()).groupBy("link_id", "visitor", "slot").agg(
+        F.max("at").alias("_last")).withColumn("slot", F.col("slot") + 1)
+    # clicks without a visitor have no click before them; each is a group of its own
+    alone = F.when(F.col("visitor").isNull(), F.col("request_id"))
+    in_slot = Window.partitionBy("link_id", "visitor", "slot", alone).orderBy("at", "request_id")
+    before = F.coalesce(F.lag("at").over(in_slot), F.col("_last"))
+    judged = placed.join(last, ["link_id", "visitor", "slot"], "left").withColumn(
+        "again", F.coalesce(F.col("at") - before <= size, F.lit(False)))
+
+    def repeated(column: str) -> F.Column:
+        return _money(F.sum(F.when(F.col("again"), F.col(column))))
+
+    return judged.groupBy("link_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if("again").alias("repeat_clicks"),
+        _money(F.sum("earnings")).alias("earnings"), repeated("earnings").alias("repeat_earnings"),
+        repeated("platform_share").alias("repeat_platform_share"))
+
+
+def repeat_click_audit_job(spark: SparkSession, location: str, window: timedelta = timedelta(hours=24)) -> DataFrame:
+    """What each link's new clicks cost, and how much of it went to repeated clicks of one visitor."""
+    ensure_checkpoint_dir(spark)
+    t = load_tables(spark, location)
+    clicks = t.posted(traffic.new_views(t, "visitor_id")).select(
+        "link_id", "request_id", "visitor_id", "clicked_at", "earnings", "platform_share")
+    return repeat_clicks(clicks.checkpoint(), window)
+
+
+# Reference SQL: each click next to the same visitor's click before it.
+REPEAT_CLICK_AUDIT_SQL = traffic.ALL_CTES + """
+, c AS (SELECT v.*, nullif(h.visitor_id, '') AS visitor
+        FROM views v JOIN (SELECT request_id, visitor_id FROM hits) h USING (request_id)),
+b AS (SELECT *, lag(clicked_at) OVER (PARTITION BY link_id, visitor ORDER BY clicked_at, request_id) AS before FROM c),
+r AS (SELECT *, coalesce(visitor IS NOT NULL AND before >= clicked_at - INTERVAL 24 HOUR, false) AS again FROM b)
+SELECT link_id, count(*) AS clicks, count(*) FILTER (WHERE again) AS repeat_clicks,
+       CAST(sum(earnings) AS DECIMAL(18,9)) AS earnings,
+       CAST(coalesce(sum(earnings) FILTER (WHERE again), 0) AS DECIMAL(18,9)) AS repeat_earnings,
+       CAST(coalesce(sum(platform_share) FILTER (WHERE again), 0) AS DECIMAL(18,9)) AS repeat_platform_share
+FROM r GROUP BY link_id
+"""

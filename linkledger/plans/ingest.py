@@ -65,10 +65,14 @@ def write_outputs(decided: DataFrame, clicks: DataFrame, commissions: DataFrame,
 def post_batch(t: Tables, requests: DataFrame, out: str, batch_id: str) -> None:
     """Price one batch of hits and write every output for ``batch_id``."""
     ensure_checkpoint_dir(t.spark)
-    decided = decided_hits(t, requests).checkpoint(eager=True)
-    clicks = clicks_of(decided, keep_code=True).cache()
+    post_decided(t, decided_hits(t, requests).checkpoint(eager=True), out, batch_id)
+
+
+def post_decided(t: Tables, decided: DataFrame, out: str, batch_id: str) -> None:
+    """Write every output for ``batch_id`` from its decided hits."""
+    clicks = t.payable(clicks_of(decided, keep_code=True)).cache()
     commissions = G.referral_commissions(clicks, t.publishers)
-    write_outputs(decided, clicks, commissions, out, batch_id)
+    write_outputs(decided, t.posted(clicks), t.posted(commissions), out, batch_id)
     clicks.unpersist()
 
 

@@ -327,7 +327,7 @@ def link_import_job(spark: SparkSession, location: str, out: str | None = None,
     """Apply creation requests; write outcomes and the new links snapshot; return the outcomes."""
     t = load_tables(spark, location)
     target = out or run_folder(spark, "link_import")
-    write_parquet(link_imports(t.api_calls, t.short_links, t.publishers, seed), os.path.join(target, "outcomes"))
+    write_parquet(link_imports(t.api_calls, t.short_links, t.members(), seed), os.path.join(target, "outcomes"))
     outcomes = spark.read.parquet(os.path.join(target, "outcomes"))
     reqs = _shorten_calls(t.api_calls).select("call_id", J.text(F.col("v"), "title").alias("title"),
                                               J.text(F.col("v"), "description").alias("description"),

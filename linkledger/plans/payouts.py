@@ -139,7 +139,7 @@ def payout_admission_job(spark: SparkSession, location: str, out: str | None = N
     t = load_tables(spark, location)
     target = out or run_folder(spark, "payout_admission")
     outcomes_path = os.path.join(target, "outcomes")
-    write_parquet(admissions(t.api_calls, t.publishers), outcomes_path)
+    write_parquet(admissions(t.api_calls, t.members()), outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     reqs = calls(t.api_calls, "POST", r"^/api/withdraw\z").select(
         "call_id", "ts", J.text(F.col("v"), "method").alias("method"),

@@ -174,14 +174,16 @@ PRICE_VIEWS_SQL = ("WITH hits AS (SELECT DISTINCT * FROM redirect_log)," + GEO_S
                      "CAST(rate * 0.0003 AS DECIMAL(18,9)) AS platform_share FROM priced")
 
 
-def _views(t, keep_code: bool = False) -> DataFrame:
-    return C.build_views(t.redirect_log, t.short_links, t.owned_domains, t.api_calls, t.rate_card, t.geo_ranges,
-                         keep_code=keep_code)
+def new_views(t, *keep: str) -> DataFrame:
+    """The clicks to be stored, with exact shares; ``keep`` names further columns of the hit."""
+    return t.payable(C.build_views(t.redirect_log, t.short_links, t.owned_domains, t.api_calls, t.rate_card,
+                                   t.geo_ranges, keep=keep))
 
 
 def build_views_job(spark: SparkSession, location: str) -> DataFrame:
     """One priced click per admitted hit."""
-    return _views(_t(spark, location))
+    t = _t(spark, location)
+    return t.posted(new_views(t))
 
 
 CLICK_COLUMNS_SQL = ("request_id, link_id, user_id, ip, country, device_type, browser, os, referrer, earnings, "
@@ -192,7 +194,7 @@ BUILD_VIEWS_SQL = ALL_CTES + "SELECT " + CLICK_COLUMNS_SQL + " FROM views"
 def link_counters_job(spark: SparkSession, location: str) -> DataFrame:
     """Stored link counters advanced by the newly built clicks."""
     t = _t(spark, location)
-    return G.link_counters(t.short_links, _views(t))
+    return G.link_counters(t.short_links, t.posted(new_views(t)))
 
 
 LINK_COUNTERS_SQL = ALL_CTES + """
@@ -210,7 +212,8 @@ FROM short_links l LEFT JOIN n ON n.link_id = l.id
 
 def platform_shares_job(spark: SparkSession, location: str) -> DataFrame:
     """The platform ledger row of every newly built click."""
-    return G.platform_shares(_views(_t(spark, location), keep_code=True))
+    t = _t(spark, location)
+    return G.platform_shares(t.posted(new_views(t, "short_code")))
 
 
 PLATFORM_SHARES_SQL = ALL_CTES + """
@@ -224,7 +227,7 @@ FROM views
 def referral_commissions_job(spark: SparkSession, location: str) -> DataFrame:
     """The referrer's commission on every new click of a referred owner."""
     t = _t(spark, location)
-    return G.referral_commissions(_views(t), t.publishers)
+    return t.posted(G.referral_commissions(new_views(t), t.publishers))
 
 
 REFERRAL_COMMISSIONS_SQL = ALL_CTES + """
@@ -238,8 +241,8 @@ WHERE p.referred_by IS NOT NULL AND p.referred_by IN (SELECT id FROM publishers)
 def publisher_balances_job(spark: SparkSession, location: str) -> DataFrame:
     """New balances: opening balance plus new earnings and commissions."""
     t = _t(spark, location)
-    views = _views(t)
-    return G.publisher_balances(t.publishers, views, G.referral_commissions(views, t.publishers))
+    views = new_views(t)
+    return G.publisher_balances(t.publishers, t.posted(views), t.posted(G.referral_commissions(views, t.publishers)))
 
 
 PUBLISHER_BALANCES_SQL = ALL_CTES + """

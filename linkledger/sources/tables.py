@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkledger.sources.schemas import TABLES
+from linkledger.sources.schemas import MONEY, TABLES
+
+CENTS_SETTING = "linkledger.money.cents"
 
 
 def table_path(location: str, name: str, fmt: str = "parquet") -> str:
@@ -32,11 +35,23 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     return reader.format(fmt).load(path)
 
 
+def in_cents(df: DataFrame) -> DataFrame:
+    """Every exact money column rounded to cents, halves away from zero."""
+    return df.select(*[F.round(f.name, 2).cast(MONEY).alias(f.name) if f.dataType == MONEY else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 class Tables:
-    """Lazy bundle of the tables under one location; ``t.link_views`` etc."""
+    """Lazy bundle of the tables under one location; ``t.link_views`` etc.
+
+    With ``cents`` set, money is kept as an application with two decimals keeps
+    it: every stored amount is read in cents, and jobs pass new postings through
+    ``posted``, which rounds them too.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet", cents: bool = False):
         self.spark = spark
+        self.cents = cents
         self.location = location
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = {}
@@ -45,13 +60,31 @@ class Tables:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.location, name, self.fmt)
+            self._frames[name] = self.posted(read_table(self.spark, self.location, name, self.fmt))
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def posted(self, df: DataFrame) -> DataFrame:
+        """Money as it is posted: exact, or rounded with ``cents``."""
+        return in_cents(df) if self.cents else df
+
+    def payable(self, clicks: DataFrame) -> DataFrame:
+        """Clicks that are stored: all, or with ``cents`` only those with a country."""
+        return clicks.filter(F.col("country").isNotNull()) if self.cents else clicks
+
+    def members(self) -> DataFrame:
+        """Publishers as limits see them: with ``cents`` nobody counts as premium."""
+        return self.publishers.withColumn("is_premium", F.lit(False)) if self.cents else self.publishers
+
+
+def load_tables(spark: SparkSession, location: str, fmt: str = "parquet", cents: bool | None = None) -> Tables:
+    """Typed, lazily read bundle of every table under ``location``.
 
-def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tables:
-    """Typed, lazily read bundle of every table under ``location``."""
-    return Tables(spark, location, fmt)
+    Without ``cents``, the session setting ``linkledger.money.cents`` decides, so
+    that any job can be run in cents.
+    """
+    if cents is None:
+        cents = spark.conf.get(CENTS_SETTING, "false") == "true"
+    return Tables(spark, location, fmt, cents)
