@@ -14,7 +14,7 @@ from linkledger.operators.fold import ordered_scan
 from linkledger.session import run_folder
 from linkledger.sources.schemas import CENTS, MONEY
 from linkledger.sources.sinks import write_parquet
-from linkledger.sources.tables import load_tables
+from linkledger.sources.tables import Tables, load_tables
 
 DECISION_STATUSES = ["pending", "approved", "rejected"]
 MINIMUM, PREMIUM_MINIMUM = Decimal("10"), Decimal("5")
@@ -92,16 +92,21 @@ def _admission_requests(api_calls: DataFrame, publishers: DataFrame) -> DataFram
         F.coalesce(F.col("_balance"), F.lit(0)).cast(MONEY).cast("string").alias("balance"))
 
 
-def admissions(api_calls: DataFrame, publishers: DataFrame) -> DataFrame:
+def admissions(api_calls: DataFrame, publishers: DataFrame, credits: DataFrame | None = None) -> DataFrame:
     """One outcome per withdrawal request, folded per publisher over its running balance.
 
     Refused requests take nothing, so the running balance cannot be a plain
-    running sum; the fold walks each publisher's requests in order.
+    running sum; the fold walks each publisher's requests in order.  ``credits``
+    (``call_id``, ``credit``) is what came in on top of the stored balance by the
+    time of a request.
     """
     prepared = _admission_requests(api_calls, publishers)
+    if credits is not None:
+        held = F.col("balance").cast(MONEY) + F.coalesce("credit", F.lit(0))
+        prepared = prepared.join(credits, "call_id", "left").withColumn("balance", held.cast(MONEY).cast("string")).drop("credit")
 
     def start(row):
-        return {"balance": Decimal(row["balance"])}
+        return {"spent": Decimal(0)}
 
     def step(state, row):
         outcome = row["static"]
@@ -110,16 +115,18 @@ def admissions(api_calls: DataFrame, publishers: DataFrame) -> DataFrame:
             asked = Decimal(row["amount_num"])
             # an amount that the column cannot hold is reported as NULL
             amount = asked.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if abs(asked) < LARGEST else None
+        balance = Decimal(row["balance"]) - state["spent"]
         if outcome is None:
-            if amount is None or amount > state["balance"]:
+            if amount is None or amount > balance:
                 outcome = "insufficient_balance"
             else:
                 outcome = "accepted"
-                state["balance"] -= amount
+                state["spent"] += amount
+                balance -= amount
         known = outcome != "unauthorized"
         return {"call_id": row["call_id"], "key": row["key"], "has_user": row["has_user"], "outcome": outcome,
                 "amount": None if amount is None else str(amount),
-                "balance_after": str(state["balance"]) if known else None}
+                "balance_after": str(balance) if known else None}
 
     schema = "call_id long, key long, has_user boolean, outcome string, amount string, balance_after string"
     # requests without a known account depend on no other, and all anonymous ones would meet in one task
@@ -141,6 +148,17 @@ def payout_admission_job(spark: SparkSession, location: str, out: str | None = N
     outcomes_path = os.path.join(target, "outcomes")
     write_parquet(admissions(t.api_calls, t.members()), outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
+    accepted = insert_accepted(t, outcomes, target)
+    debit = accepted.groupBy(F.col("user_id").alias("id")).agg(F.sum("amount").alias("_debit"))
+    balances = t.publishers.join(debit, "id", "left").withColumn(
+        "balance", (F.coalesce(F.col("balance"), F.lit(0)) - F.coalesce(F.col("_debit"), F.lit(0))).cast(MONEY)
+    ).drop("_debit")
+    write_parquet(balances, os.path.join(target, "publishers"))
+    return outcomes
+
+
+def insert_accepted(t: Tables, outcomes: DataFrame, target: str) -> DataFrame:
+    """Write the payouts with accepted requests added as pending; returns those requests."""
     reqs = calls(t.api_calls, "POST", r"^/api/withdraw\z").select(
         "call_id", "ts", J.text(F.col("v"), "method").alias("method"),
         J.text(F.col("v"), "accountDetails").alias("account_details"))
@@ -151,9 +169,4 @@ def payout_admission_job(spark: SparkSession, location: str, out: str | None = N
         F.lit("pending").alias("status"), F.col("ts").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("processed_at"))
     write_parquet(t.payouts.unionByName(inserted), os.path.join(target, "payouts"))
-    debit = accepted.groupBy(F.col("user_id").alias("id")).agg(F.sum("amount").alias("_debit"))
-    balances = t.publishers.join(debit, "id", "left").withColumn(
-        "balance", (F.coalesce(F.col("balance"), F.lit(0)) - F.coalesce(F.col("_debit"), F.lit(0))).cast(MONEY)
-    ).drop("_debit")
-    write_parquet(balances, os.path.join(target, "publishers"))
-    return outcomes
+    return accepted
