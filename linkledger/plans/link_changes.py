@@ -263,9 +263,7 @@ def _import_fold(rows: DataFrame) -> DataFrame:
         return {"owned": int(row["owned0"]), "call": None, "quota": False}
 
     def step(state, row):
-        if not row["has_user"]:
-            outcome = "unauthorized"
-        elif not row["ok_body"]:
+        if not row["ok_body"]:
             outcome = "bad_body"
         else:
             if row["call_id"] != state["call"]:
@@ -286,7 +284,9 @@ def _import_fold(rows: DataFrame) -> DataFrame:
         return {"call_id": row["call_id"], "item": row["item"], "outcome": outcome}
 
     schema = "call_id long, item int, outcome string"
-    return ordered_scan(rows, ["key"], ["ts", "call_id", "item"], schema, start, step)
+    # anonymous requests depend on no other, and all of them would meet in one task
+    anonymous = rows.filter(~F.col("has_user")).select("call_id", "item", F.lit("unauthorized").alias("outcome"))
+    return ordered_scan(rows.filter("has_user"), ["key"], ["ts", "call_id", "item"], schema, start, step).unionByName(anonymous)
 
 
 def link_imports(api_calls: DataFrame, links: DataFrame, publishers: DataFrame, seed: str = "0") -> DataFrame:
