@@ -7,7 +7,8 @@ first, so a document of twice the quality is drawn twice as readily.
 
 The draw needs running totals in key order.  They are built in two steps, per
 slice of the key range and then within the slice, so that no task has to sort
-a whole source.
+a whole source.  Slices widen with the key, which keeps them small at any level
+of quality.
 
 Defined results: documents without text have size 0 and are never taken; a null
 source is a source of its own, after all others; ties of keys go by document id;
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from linkledger.llm.storage import stored
 from linkledger.sources.tables import table_path
 
-SLICES = 1024
+SLICES_PER_E = 256  # slices of the key range between any key and 2.718 times that key
 
 
 def word_count(text: str) -> Column:
@@ -72,8 +73,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
                       F.lit(0.001))
     drawn = stored(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-                    (-F.ln(u) / good).alias("key"))
-        .withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES)), "mix-keys")
+                    F.greatest(-F.ln(u) / good, F.lit(1e-300)).alias("key"))
+        .withColumn("slice", F.floor(F.ln("key") * SLICES_PER_E)), "mix-keys")
     targets = source_targets(drawn, share, weights, max_epochs)
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = drawn.groupBy("source", "slice").agg(F.sum("size").alias("_words")).withColumn(
