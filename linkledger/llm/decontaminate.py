@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.llm.rows import KEYS, with_row_keys
+from linkledger.llm.rows import KEYS, pack, unpack, with_row_keys
 from linkledger.llm.storage import limit_batches
 from linkledger.sources.tables import table_path
 
@@ -148,7 +148,8 @@ def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, m
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents in which no item was found, with their own columns."""
     found = find_items(docs, items, error_rate, min_chars, id_col, text_col).select(*KEYS).distinct()
-    return with_row_keys(docs, id_col, text_col).join(found, list(KEYS), "left_anti").drop(*KEYS)
+    keyed = with_row_keys(pack(docs, id_col, text_col), id_col, text_col)
+    return unpack(keyed.join(found, list(KEYS), "left_anti"), docs.columns)
 
 
 def benchmark_leaks_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkledger.llm.rows import pack, unpack
 from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
@@ -195,8 +196,9 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", te
                                 if not holder.aside and not (nodes and _number(holder.path) in nodes)))
         return pa.array(out, pa.string())
 
-    return (pages.withColumn("_page_host", host_of(url_col)).join(noise, F.col("_page_host") == F.col("_host"), "left")
-            .withColumn(text_col, extract(html_col, "_noise")).drop("_page_host", "_host", "_noise"))
+    found = (pack(pages, url_col, html_col).withColumn("_page_host", host_of(url_col))
+             .join(noise, F.col("_page_host") == F.col("_host"), "left").withColumn(text_col, extract(html_col, "_noise")))
+    return unpack(found, pages.columns, text_col)
 
 
 def page_text_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ occurrence is to stay, dated by the order of document ids.
 
 Defined results: a null text is one empty line; empty lines always stay; a line
 repeated within one document counts once; repeated rows are documents of their
-own; an empty table gives an empty table.
+own; columns named like the added ones are replaced, all others stay; an empty table
+gives an empty table.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linkledger.llm.hashing import SPACES
 from linkledger.llm.repeats import maybe_in, seen_again
-from linkledger.llm.rows import KEYS, attach, replace_text, with_row_keys
+from linkledger.llm.rows import KEYS, attach, pack, replace_text, unpack, with_row_keys
 from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
@@ -69,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
                                    batch.column(1).take(rows), batch.column(3).take(rows)],
                                   ["line", *KEYS, "place"])
 
-    keyed = with_row_keys(docs, id_col, text_col)
+    keyed = with_row_keys(pack(docs, id_col, text_col, "n_chars"), id_col, text_col)
     place = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).cast("string").alias("id")
                      if dict(docs.dtypes)[id_col] == "string" else F.col(id_col).cast("long").alias("id"), KEYS[0])
     place_type = keyed.select(place.alias("p")).schema["p"].dataType.simpleString() if keep_first else "boolean"
@@ -106,8 +107,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
 
     out = attach(keyed, per_doc).withColumn("_kept", without(text_col, "_drop", "_drop_later"))
     out = replace_text(out, text_col, F.col("_kept.text"))
-    return out.withColumns({"n_lines": F.col("_kept.n_lines"), "n_dropped": F.col("_kept.n_dropped")}).drop(
-        "_kept", "_drop", "_drop_later")
+    return unpack(out.withColumns({"n_lines": F.col("_kept.n_lines"), "n_dropped": F.col("_kept.n_dropped")}),
+                  docs.columns, "n_lines", "n_dropped")
 
 
 def line_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:

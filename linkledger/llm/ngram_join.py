@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from linkledger.llm.components import connected_components
 from linkledger.llm.hashing import Block, Runs, blocks, mix
-from linkledger.llm.rows import KEYS, with_row_keys
+from linkledger.llm.rows import KEYS, pack, unpack, with_row_keys
 from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
@@ -276,10 +276,10 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     """
     groups = near_duplicate_groups(docs, size, percent, id_col, text_col)
     gone = groups.where((F.col("n_shingles") > 0) & ~F.col(id_col).eqNullSafe(F.col("component_id"))).select(*KEYS).distinct()
-    left = with_row_keys(docs, id_col, text_col).join(gone, list(KEYS), "left_anti")
+    left = with_row_keys(pack(docs, id_col, text_col), id_col, text_col).join(gone, list(KEYS), "left_anti")
     repeated = Window.partitionBy(id_col, *KEYS).orderBy(F.lit(0))
     wordless = F.coalesce(F.trim(F.translate(text_col, "\t\n\x0b\x0c\r", "     ")), F.lit("")) == ""
-    return left.withColumn("_copy", F.row_number().over(repeated)).where((F.col("_copy") == 1) | wordless).drop("_copy", *KEYS)
+    return unpack(left.withColumn("_copy", F.row_number().over(repeated)).where((F.col("_copy") == 1) | wordless), docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:

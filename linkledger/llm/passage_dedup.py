@@ -16,7 +16,8 @@ size tells which.  Hashes have 64 bits.
 
 Defined results: null and empty texts have no words; texts shorter than ``length``
 words are kept; copies within one document count; repeated rows are copies of each
-other, so all their long passages go; an empty table gives an empty table.
+other, so all their long passages go; columns named like the added ones are
+replaced, all others stay; an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from linkledger.llm.hashing import Block, Runs, blocks
 from linkledger.llm.repeats import maybe_in, seen_again
-from linkledger.llm.rows import KEYS, attach, replace_text, with_row_keys
+from linkledger.llm.rows import KEYS, attach, pack, replace_text, unpack, with_row_keys
 from linkledger.llm.storage import limit_batches, stored
 from linkledger.sources.tables import table_path
 
@@ -178,10 +179,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "d
             [pa.array(kept_texts, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())],
             ["text", "n_words", "n_removed"])
 
-    keyed = with_row_keys(docs, id_col, text_col)
+    keyed = with_row_keys(pack(docs, id_col, text_col, "n_chars"), id_col, text_col)
     out = attach(keyed, repeated_spans(keyed, text_col, length)).withColumn("_kept", without(text_col, "_spans"))
     out = replace_text(out, text_col, F.col("_kept.text"))
-    return out.withColumns({"n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")}).drop("_kept", "_spans")
+    return unpack(out.withColumns({"n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")}),
+                  docs.columns, "n_words", "n_removed")
 
 
 def passage_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:

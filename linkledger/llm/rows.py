@@ -10,6 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS = ("_row_key_a", "_row_key_b")
+OTHERS = "_others"
+
+
+def pack(docs: DataFrame, *own: str) -> DataFrame:
+    """Put all columns but ``own`` into one, so that their names cannot clash with those an operator adds."""
+    others = [name for name in docs.columns if name not in own]
+    packed = [F.struct(*others).alias(OTHERS)] if others else []
+    return docs.select(*[name for name in docs.columns if name in own], *packed)
+
+
+def unpack(packed: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """``columns`` as they were before ``pack``, then the ``added`` ones, which replace any of the same name."""
+    inside = packed.schema[OTHERS].dataType.names if OTHERS in packed.columns else []
+    return packed.select(*[F.col(OTHERS).getField(name).alias(name) if name in inside else F.col(name)
+                           for name in columns if name not in added], *added)
 
 
 def with_row_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
