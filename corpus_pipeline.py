@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.llm import decontaminate, line_dedup, mixing, ngram_join, toxicity
+from linkledger.llm.rows import pack, unpack
 from linkledger.llm.storage import stored
 from linkledger.sources.tables import table_path
 
@@ -18,13 +19,13 @@ from linkledger.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.3."""
     model = toxicity.fit_from_tables(spark, docs, sf_dir)
-    return docs.withColumn("_toxicity", toxicity.toxicity(model, "text", spark)).where("_toxicity < 0.3").drop("_toxicity")
+    return docs.where(toxicity.toxicity(model, "text", spark) < 0.3)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share; those with nothing else left go."""
-    kept = line_dedup.drop_repeated_lines(docs, min_docs=10)
-    return kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("n_lines", "n_dropped")
+    kept = line_dedup.drop_repeated_lines(pack(docs, "doc_id", "text", "n_chars"), min_docs=10)
+    return unpack(kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     copies = drawn.where("taken > 0").select(
         F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).cast("int").alias("copies")).groupBy("_id").agg(
         F.max("copies").alias("copies"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return unpack(pack(docs, "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))), docs.columns, "copies")
 
 
 STAGES = [
