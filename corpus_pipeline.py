@@ -23,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those with nothing else left go."""
-    kept = line_dedup.drop_repeated_lines(pack(docs, "doc_id", "text", "n_chars"), min_docs=10)
+    """Lines that ten or more documents share stay in the first of them only; documents with nothing else left go."""
+    kept = line_dedup.drop_repeated_lines(pack(docs, "doc_id", "text", "n_chars"), min_docs=10, keep_first=True)
     return unpack(kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
 

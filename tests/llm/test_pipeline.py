@@ -72,4 +72,15 @@ def test_all_stages_in_turn(spark, tables):
     rows = kept.collect()
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars", "copies"]
     assert rows and all(row.copies >= 1 and row.n_chars == len(row.text) for row in rows)
-    assert not any(INSULT in row.text or ITEM in row.text or "rights reserved" in row.text for row in rows)
+    assert not any(INSULT in row.text or ITEM in row.text for row in rows)
+    assert [row.doc_id for row in rows if "rights reserved" in row.text] == [300]
+
+
+def test_a_text_with_many_copies_stays_once(spark, tables, tmp_path):
+    text = f"{_prose(500)}\n{_prose(501)}"
+    copies = spark.createDataFrame([(n, text, "en", "a", len(text)) for n in range(500, 515)], SCHEMA)
+    spark.read.parquet(f"{tables}/documents.parquet").union(copies).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).where(f"n_chars = {len(text)}").collect()
+            if row.text == text] == [500]
