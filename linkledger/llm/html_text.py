@@ -6,11 +6,13 @@ A node's content importance is 1 less the mean entropy of its text blocks over
 the pages: a block on one page only has entropy 0, one on all pages 1.  Its
 parent's presentation importance is the entropy of the child sequences seen.
 Branches whose mean of both is low are templates and are left out of every page.
+Pages of a host that say the same in the same elements are copies and count as one
+page, so a text is no template for being copied.
 
 Markup counts as evidence beside the statistics: elements for menus, headers,
 footers, sidebars, forms and the like are always left out, and nodes within
-``article`` or ``main`` start from full importance, so that few or copied pages on
-a host do not lose their text.
+``article`` or ``main`` start from full importance, so that few pages on a host do
+not lose their text.
 
 Defined results: null or empty pages have an empty text; pages without a host
 are judged by markup alone; repeated pages get equal texts; malformed markup is
@@ -134,14 +136,14 @@ def host_of(url: str) -> Column:
 
 
 def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Merged nodes of each host: ``host``, ``node``, ``pages`` it is on, ``marked`` as article, ``importance``.
+    """Merged nodes of each host: ``host``, ``node``, distinct ``pages`` it is on, ``marked`` as article, ``importance``.
 
     Nodes that markup already names as something beside the article are not listed.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
-            for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            digests, looks_of = [], []
+            for html in batch.column(1).to_pylist():
                 texts, elements = parse(html or "")
                 layouts = {}
                 for element in elements:
@@ -150,21 +152,24 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
                 seen = set()
                 for holder, text in texts:
                     if not holder.aside:
-                        node, above = holder.path, holder.path.rpartition("/")[0]
-                        seen.add((host, _number(node), _number(above), holder.article, 0, 0))
-                        seen.add((host, _number(node), _number(above), holder.article, 1, _number(text)))
+                        node, above = _number(holder.path), _number(holder.path.rpartition("/")[0])
+                        seen.add((node, above, holder.article, 0, 0))
+                        seen.add((node, above, holder.article, 1, _number(text)))
                 for path, looks in layouts.items():
-                    seen.add((host, _number(path), 0, False, 2, _number("|".join(looks))))
-                rows += seen
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [()] * 6, types, strict=True)],
-                                  names)
-
-    types = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int64())
-    names = ["host", "node", "above", "marked", "kind", "feature"]
-    shared = stored(
+                    seen.add((_number(path), 0, False, 2, _number("|".join(looks))))
+                looks_of.append([dict(zip(names, one, strict=True)) for one in sorted(seen)])
+                digests.append(xxhash.xxh3_128_digest(repr(sorted(seen))))
+            yield pa.record_batch([batch.column(0), pa.array(digests, pa.binary()), pa.array(looks_of, pa.list_(look))],
+                                  ["host", "page", "looks"])
+
+    names = ["node", "above", "marked", "kind", "feature"]
+    look = pa.struct(list(zip(names, (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int64()), strict=True)))
+    distinct = (
         pages.select(host_of(url_col).alias("host"), html_col).where("host is not null")
-        .mapInArrow(features, "host string, node long, above long, marked boolean, kind int, feature long")
-        .groupBy(*names).agg(F.count(F.lit(1)).alias("pages")), "page-features")
+        .mapInArrow(features, "host string, page binary, looks array<struct<node:long,above:long,marked:boolean,kind:int,feature:long>>")
+        .groupBy("host", "page").agg(F.first("looks").alias("looks")))
+    shared = stored(distinct.select("host", F.inline("looks")).groupBy("host", *names).agg(F.count(F.lit(1)).alias("pages")),
+                    "page-features")
     # With p the share of pages of a look and m their number: -sum p log_m p = 1 - sum(n ln n) / (m ln m).
     spread = F.sum(F.col("pages") * F.ln("pages")) / F.sum("pages")
     of = lambda kind, *keys: shared.where(F.col("kind") == kind).groupBy("host", *keys)

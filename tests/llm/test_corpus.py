@@ -104,6 +104,22 @@ def test_main_text_leaves_out_templates(spark):
     assert got[100] == "a b < c" and got[101] == got[103] == "" and got[102] == "plain text < 3"
 
 
+def test_copied_pages_keep_their_text(spark):
+    rows, want = [], {}
+    for tag in ("article", "div"):
+        for copies in (3, 600):
+            for n in range(copies):
+                # a changing script does not make another page
+                rows.append((len(rows), f"http://{tag}{copies}/{n}", f"<body><script>{n}</script><{tag}><p>Old tale</p></{tag}></body>"))
+                want[len(rows) - 1] = "Old tale"
+    for n in range(1000):
+        text = "Old tale" if n % 3 == 0 else f"Tale {n}"
+        rows.append((len(rows), f"http://mixed/{n}", f"<body><div>{text}</div></body>"))
+        want[len(rows) - 1] = text
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == want
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(4)
     rows = [(n, "w " * draw.randrange(1, 40), draw.choice(["a", "a", "a", "b", "c", None])) for n in range(3000)]
