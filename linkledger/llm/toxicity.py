@@ -41,6 +41,8 @@ SIGN_COST, MERGE_COST, LITERAL_COST = 0.7, 0.7, 6.0
 OUTER = ".,;:!?\"'()[]{}<>*&%#$~_-=|+/\\…«»„“”‘’"
 SIGNS = re.compile(r"[0-9@$!|+]")
 REPEATED = re.compile(r"(.)\1\1")
+LONG_RUN = re.compile(r"(.)\1{3,}")
+GLUE = re.compile(r"[.\-_*]+")
 SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\S)")
 LETTERS, ORDER = 28, 4  # a to z, word end, any other
 PREFIXES = (4, 5, 6)
@@ -117,10 +119,11 @@ def decode(readings: list[list[tuple[str, float]]], model: np.ndarray) -> str:
     """The likeliest path through a lattice of readings, by Viterbi search."""
     start = (26 * LETTERS + 26) * LETTERS + 26
     keep = LETTERS ** (ORDER - 1)
-    paths = {start: (0.0, "")}
+    # A path is its last piece and a pointer to the path before, so that a step costs the same at any length.
+    paths: dict[int, tuple[float, tuple | None]] = {start: (0.0, None)}
     for options in [*readings, [(" ", 0.0)]]:
-        reached: dict[int, tuple[float, str]] = {}
-        for context, (score, text) in paths.items():
+        reached: dict[int, tuple[float, tuple | None]] = {}
+        for context, (score, path) in paths.items():
             for letters, cost in options:
                 now, value = context, score - cost
                 for letter in letters:
@@ -128,30 +131,34 @@ def decode(readings: list[list[tuple[str, float]]], model: np.ndarray) -> str:
                     value += float(model[gram])
                     now = gram % keep
                 if now not in reached or reached[now][0] < value:
-                    reached[now] = value, text + letters
+                    reached[now] = value, (path, letters)
         paths = reached
-    return max(paths.values())[1].rstrip(" ")
+    path, pieces = max(paths.values(), key=lambda found: found[0])[1], []
+    while path:
+        path, piece = path
+        pieces.append(piece)
+    return "".join(reversed(pieces)).rstrip(" ")
 
 
-def plain_words(text: str | None, model: np.ndarray, known: dict[str, str]) -> set[str]:
-    """The distinct restored words of a text.  ``known`` keeps words already restored."""
+def plain_words(text: str | None, model: np.ndarray, known: dict[str, set[str]]) -> set[str]:
+    """The distinct restored words of a text, and the parts of glued ones.  ``known`` keeps words already restored."""
     text = (text or "").lower()
     words = set(text.split())
     for spaced in SPACED.finditer(text):
         letters = re.sub(r"[ .\-_*]", "", spaced[0])
         # the first or last letter may be a word of its own beside the run
-        words |= {letters, letters[1:], letters[:-1], *decode(spaced_lattice(letters[:100]), model).split()}
+        words |= {letters, letters[1:], letters[:-1], *decode(spaced_lattice(LONG_RUN.sub(r"\1\1\1", letters)), model).split()}
     out = set()
     for word in words:
         plain = known.get(word)
         if plain is None:
-            plain = word.rstrip(OUTER).lstrip(OUTER.replace("$", ""))
-            if REPEATED.search(plain) or SIGNS.search(plain) and any(char.isalpha() for char in plain):
-                plain = restore(plain[:100], model) if len(plain) <= 100 else plain
+            bare = word.rstrip(OUTER).lstrip(OUTER.replace("$", ""))
+            plain = {restore(part, model) if REPEATED.search(part) or SIGNS.search(part) and any(map(str.isalpha, part)) else part
+                     for part in {bare, *GLUE.split(bare)}}
             if len(known) >= CACHED_WORDS:
                 known.clear()
             known[word] = plain
-        out.add(plain)
+        out |= plain
     out.discard("")
     return out
 
@@ -168,7 +175,7 @@ class Model:
     letters: np.ndarray
     evidence: dict[str, float]
     curve: tuple[float, float, float] = (-50.0, 0.0, 0.0)
-    _words: dict[str, str] = field(default_factory=dict)
+    _words: dict[str, set[str]] = field(default_factory=dict)
     _scores: dict[str, float] = field(default_factory=dict)
 
     def measure(self, text: str | None) -> tuple[float, float]:
@@ -220,7 +227,7 @@ def fit(docs: DataFrame, labelled: DataFrame, max_labelled: int = 24_000, text_c
     for_words = F.abs("draw") % 3 != 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
+        known: dict[str, set[str]] = {}
         for batch in batches:
             for toxic in (0, 1):
                 seen: Counter[str] = Counter()

@@ -72,6 +72,9 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert toxicity.restore("rrrriver", model.letters) == "river"
     for text in ("a snorkface here", "a sn0rkfac3 here", "a s n o r k f a c e here", "a snorkfaaaace here"):
         assert model.probability(text) > 0.5, text
+    filler = ["river", "stone", "garden", "window"] * 10
+    for text in (" ".join("".join([*filler, "snorkface"])), "s" * 150 + "norkface", ".".join([*filler, "sn0rkface"])):
+        assert model.probability(text) > 0.5, text
     for text in (None, "", "river stone", "call 555 1234 at 10:30", "x" * 200_000):
         assert model.probability(text) < 0.3
     assert toxicity.fit(labelled, labelled.limit(0)).probability("grumblit") < 0.3
