@@ -9,8 +9,8 @@ Texts are compared in lower case with runs of white space as one space.  The
 items are taken in groups of bounded size, and each group passes over all documents.
 
 Defined results: null or empty texts match nothing; items shorter than
-``min_chars`` characters after normalising are left out, since they would match
-ordinary prose; repeated documents each match; equal items match under each id;
+``min_chars`` characters after normalising must occur exactly and as whole words,
+since with edits they would match ordinary prose; repeated documents each match; equal items match under each id;
 the place reported for an item in a document is the closest match, the first of equals.
 """
 
@@ -54,13 +54,19 @@ def closest(pattern: str, masks: dict[str, int], text: str) -> tuple[int, int]:
     return best, end
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a part of ``text`` begins and ends at word boundaries."""
+    return not any(text[at - 1].isalnum() and text[at].isalnum() for at in (start, end) if 0 < at < len(text))
+
+
 class Matcher:
     """Searches texts for a group of items, given as (id, normalised text)."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
         self.items, self._pieces = [], {}
         for number, (item_id, text) in enumerate(items):
-            budget = int(len(text) * error_rate)
+            budget = int(len(text) * error_rate) if len(text) >= min_chars else 0
             masks: dict[str, int] = {}
             for at, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << at
@@ -82,6 +88,11 @@ class Matcher:
         found = []
         for number, starts in places.items():
             item_id, pattern, masks, budget = self.items[number]
+            if len(pattern) < self.min_chars:
+                ends = [start + len(pattern) for start in starts if whole_words(text, start, start + len(pattern))]
+                if ends:
+                    found.append((item_id, 0, min(ends)))
+                continue
             best = (budget + 1, 0)
             searched = -1
             for start in sorted(starts):
@@ -96,12 +107,12 @@ class Matcher:
         return found
 
 
-def item_groups(items: DataFrame, item_id: str, item_text: str, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+def item_groups(items: DataFrame, item_id: str, item_text: str) -> Iterator[list[tuple[int, str]]]:
     """The items in groups of at most ``GROUP_CHARS`` characters (one item at least)."""
     group, size = [], 0
     for row in items.select(item_id, item_text).toLocalIterator():
         text = normalised(row[1])
-        if len(text) < min_chars:
+        if not text:
             continue
         if group and size + len(text) > GROUP_CHARS:
             yield group
@@ -125,7 +136,7 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
         shared = docs.sparkSession.sparkContext.broadcast(group)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(shared.value, error_rate)
+            matcher = Matcher(shared.value, error_rate, min_chars)
             for batch in batches:
                 hits = [(row, *hit) for row, text in enumerate(batch.column(1))
                         for hit in matcher.search(normalised(text.as_py()))]
@@ -139,7 +150,7 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
         return keyed.mapInArrow(run, schema)
 
     items_type = pa.string() if item_kind == "string" else pa.int32() if item_kind == "int" else pa.int64()
-    found = [search(group) for group in item_groups(items, item_id, item_text, min_chars)]
+    found = [search(group) for group in item_groups(items, item_id, item_text)]
     none = docs.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.unionAll, found, none).withColumnsRenamed({"_doc": id_col, "_item": item_id})
 

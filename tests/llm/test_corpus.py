@@ -154,6 +154,14 @@ def test_items_are_found_with_edits(spark):
     assert decontaminate.find_items(frame, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Q: What is 7\nplus 5? A: 12"), (2, "what is 7 plus 55?"), (3, "unripe plums, ripe plum"), (4, "ripe plums")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is 7 plus 5?"), (2, "ripe plum"), (3, " ")], "item_id int, text string")
+    got = {(r.doc_id, r.item_id, r.distance, r.match_end) for r in decontaminate.find_items(docs, items).collect()}
+    assert got == {(1, 1, 0, 20), (3, 2, 0, 23)}
+
+
 def test_pipeline_keeps_columns_and_drops_leaks(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     kept = corpus_pipeline.run(spark, sf01)
