@@ -1,15 +1,14 @@
-"""Removing long passages that occur elsewhere, by relative Lempel-Ziv factors.
+"""Removing long passages that occur elsewhere, by fingerprints at content-defined anchors.
 
-All documents together are the reference.  Each is cut into phrases at anchors:
+Each document is cut into phrases at anchors:
 the anchor of a window of ``length`` words is the smallest hash among its
 ``ANCHOR_WORDS``-word runs, and a phrase covers the consecutive windows with the same
 anchor.  Copies are therefore cut alike, wherever they stand.
 
-A document is factored greedily against the indexed phrases: as long as its next
-phrase occurs elsewhere as a whole, the factor goes on.  Where a phrase has a known
-anchor but is not known as a whole, a factor begins or ends within it, and its
-windows are looked up one by one.  A window that occurs twice is a duplicate,
-and its words go.
+Each phrase is looked up by itself.  One that occurs elsewhere as a whole is a
+duplicate.  Where a phrase has a known anchor but is not known as a whole, a copied
+passage may begin or end within it, and its windows are looked up one by one.  A
+window that occurs twice is a duplicate, and the words of all duplicates go.
 
 Only phrases whose anchor may be repeated leave the first pass; a filter of fixed
 size tells which.  Hashes have 64 bits.
@@ -116,7 +115,7 @@ def repeated_spans(keyed_docs: DataFrame, text_col: str, length: int) -> DataFra
     index = stored(phrases.groupBy("anchor", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct(*KEYS, span.alias("span"))).alias("one")), "passage-index")
 
-    # Windows at the ends of factors may lie within phrases of the index; one copy of each such phrase stands for all.
+    # Windows at the ends of copied passages may lie within phrases of the index; one copy of each such phrase stands for all.
     open_anchors = windows.select("anchor").unionAll(index.where("copies = 1").select("anchor")).distinct()
     ends = index.join(open_anchors, "anchor").groupBy("one._row_key_a", "one._row_key_b").agg(
         F.collect_list("one.span").alias("_ends"))
