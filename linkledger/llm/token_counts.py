@@ -14,33 +14,20 @@ tokens are ordinary text; an empty table gives an empty table.
 
 from __future__ import annotations
 
-import base64
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkledger.llm.encoding import encoder, read_ranks
 from linkledger.llm.storage import limit_batches
 from linkledger.sources.tables import table_path
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("start", "end")
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding of a rank file's content, and the byte length of every token."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    lengths = np.zeros(max(table.values()) + 1, np.int64)
-    for token, rank in table.items():
-        lengths[rank] = len(token)
-    return tiktoken.Encoding("sections", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), lengths
-
-
 def tokens_by_section(token_ends: np.ndarray, section_starts: np.ndarray, rule: str = "start") -> np.ndarray:
     """Tokens in each section; sections follow one another and the first starts at 0."""
     at = token_ends - 1 if rule == "end" else np.concatenate(([0], token_ends[:-1]))
@@ -56,7 +43,7 @@ def section_tokens(text: str, ranks: bytes, separator: str = "\n", rule: str = "
 
     @F.arrow_udf("array<long>")
     def count(texts: pa.Array) -> pa.Array:
-        encoding, lengths = _encoder(ranks)
+        tokens = encoder(ranks)
         counts = []
         for value in texts.to_pylist():
             data = (value or "").encode()
@@ -64,20 +51,13 @@ def section_tokens(text: str, ranks: bytes, separator: str = "\n", rule: str = "
             while (at := data.find(mark, at + 1)) >= 0:
                 starts.append(at + len(mark))
                 at += len(mark) - 1
-            ids = np.asarray(encoding.encode_to_numpy(value or "", disallowed_special=()), np.int64)
-            counts.append(tokens_by_section(np.cumsum(lengths[ids]), np.array(starts), rule))
+            counts.append(tokens_by_section(np.cumsum(tokens.lengths[tokens.ids(value)]), np.array(starts), rule))
         offsets = np.concatenate(([0], np.cumsum([len(c) for c in counts]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(counts or [np.zeros(0, np.int64)])))
 
     return count(text)
 
 
-def read_ranks(path: str) -> bytes:
-    """The content of a rank file; read once where the job starts and sent with the tasks."""
-    with open(path, "rb") as file:
-        return file.read()
-
-
 def line_tokens_job(spark: SparkSession, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Tokens of every document and of each of its lines, with a byte-level vocabulary."""
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

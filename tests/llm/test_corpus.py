@@ -1,5 +1,6 @@
 """Archives, search, scoring, counting, extraction, mixing and decontamination; all texts are made up."""
 
+import base64
 import gzip
 import io
 import os
@@ -11,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from linkledger.llm import decontaminate, hamming_search, html_text, mixing, token_counts, toxicity, warc
+from linkledger.llm import decontaminate, encoding, hamming_search, html_text, mixing, token_counts, toxicity, warc
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -81,16 +82,21 @@ def test_disguised_words_are_restored_and_scored(spark):
 
 
 def test_section_tokens_add_up_to_whole_documents(spark):
-    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoding: tiktoken.Encoding = token_counts._encoder(ranks)[0]
-    texts = [None, "", "one\ntwo words\n\nöß 漢字\n", "a  \n\n  b", "<|endoftext|>\n", "long " * 40_000]
+    ranks = encoding.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    plain = tiktoken.Encoding("plain", pat_str=encoding.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    texts = [None, "", "one\ntwo words\n\nöß 漢字\n", "a  \n\n  b", "<|endoftext|>\n", "long " * 40_000,
+             *("a" + space * 12_000 + after for space in " \n\u3000" for after in ("", "b", ".", "\n b"))]
     for rule in token_counts.RULES:
         got = spark.createDataFrame([(t,) for t in texts], "text string").select(token_counts.section_tokens("text", ranks, rule=rule))
         for text, (counts,) in zip(texts, got.collect(), strict=True):
             assert len(counts) == (text or "").count("\n") + 1
-            assert sum(counts) == len(encoding.encode_ordinary(text or ""))
+            assert sum(counts) == len(plain.encode_ordinary(text or ""))
     assert list(token_counts.tokens_by_section(np.array([2, 5, 6]), np.array([0, 4]), "start")) == [2, 1]
     assert list(token_counts.tokens_by_section(np.array([2, 5, 6]), np.array([0, 4]), "end")) == [1, 2]
+    for space in " \n":
+        longest = encoding.encoder(ranks).ids(f"a{space * 1_000_000}b")
+        assert encoding.encoder(ranks).lengths[longest].sum() == 1_000_002
     with pytest.raises(ValueError):
         token_counts.section_tokens("text", ranks, rule="most")
 
