@@ -19,12 +19,13 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send at most ``rows`` rows at a time between Spark and Python.
+def limit_batches(spark: SparkSession, rows: int = 1000, megabytes: int = 8) -> None:
+    """Send at most ``rows`` rows and about ``megabytes`` at a time between Spark and Python.
 
-    Spark's default of 10,000 suits numbers; with texts a batch would take tens
-    of megabytes several times over in every task.  A lower setting is kept.
+    Spark's defaults suit numbers; with texts a batch would take tens of megabytes
+    several times over in every task.  Lower settings are kept.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= rows:
-        spark.conf.set(name, str(rows))
+    for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", megabytes << 20)):
+        name = f"spark.sql.execution.arrow.{name}"
+        if not 0 < int(spark.conf.get(name).rstrip("b")) <= most:
+            spark.conf.set(name, str(most))

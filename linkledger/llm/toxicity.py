@@ -4,7 +4,8 @@ A disguised word is read as a plain word sent through a noisy channel: letters
 became look-alike signs, were repeated, or were set apart.  Its possible readings
 form a lattice; a Viterbi search picks the likeliest under a character language
 model, which is counted over all documents.  A word without such signs has one
-reading, itself.
+reading, itself; one with doubled letters is also read with single ones if it says
+nothing as it stands.
 
 The restored words are then scored.  How much a word or a word's beginning speaks
 for toxicity is learned from labelled documents, and a logistic curve turns the
@@ -41,12 +42,13 @@ SIGN_COST, MERGE_COST, LITERAL_COST = 0.7, 0.7, 6.0
 OUTER = ".,;:!?\"'()[]{}<>*&%#$~_-=|+/\\…«»„“”‘’"
 SIGNS = re.compile(r"[0-9@$!|+]")
 REPEATED = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"(.)\1")
 LONG_RUN = re.compile(r"(.)\1{3,}")
 GLUE = re.compile(r"[.\-_*]+")
-SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*][^\W_]){2,}(?!\S)")
 LETTERS, ORDER = 28, 4  # a to z, word end, any other
 PREFIXES = (4, 5, 6)
-CACHED_WORDS = 200_000
+CACHED_WORDS = 20_000
 
 _SYMBOL = np.full(256, 27, np.int64)
 _SYMBOL[97:123] = np.arange(26)
@@ -178,13 +180,18 @@ class Model:
     _words: dict[str, set[str]] = field(default_factory=dict)
     _scores: dict[str, float] = field(default_factory=dict)
 
+    def _evidence_of(self, word: str) -> float:
+        return max((self.evidence.get(trait, 0.0) for trait in traits(word)), default=0.0)
+
     def measure(self, text: str | None) -> tuple[float, float]:
         """The strongest evidence among the words, and the mean of the three strongest."""
         found = []
         for word in plain_words(text, self.letters, self._words):
             score = self._scores.get(word)
             if score is None:
-                score = max((self.evidence.get(trait, 0.0) for trait in traits(word)), default=0.0)
+                score = self._evidence_of(word)
+                if not score and DOUBLED.search(word):
+                    score = self._evidence_of(restore(word, self.letters))
                 if len(self._scores) >= CACHED_WORDS:
                     self._scores.clear()
                 self._scores[word] = score
@@ -244,10 +251,11 @@ def fit(docs: DataFrame, labelled: DataFrame, max_labelled: int = 24_000, text_c
     in_kind = lambda toxic: F.coalesce(F.sum(F.when(F.col("toxic") == toxic, F.col("docs"))), F.lit(0))
     # Odds with half a document added on each side; traits of fewer than two toxic documents say nothing.
     odds = F.ln((F.col("bad") - 0.5) / toxic_docs) - F.ln((F.col("good") + 0.5) / clean_docs)
-    strongest = (sample.where(for_words).select("text", "toxic").mapInArrow(count, "trait string, toxic int, docs long")
+    # No more traits than the sample's toxic documents share.
+    telling = (sample.where(for_words).select("text", "toxic").mapInArrow(count, "trait string, toxic int, docs long")
                  .groupBy("trait").agg(in_kind(1).alias("bad"), in_kind(0).alias("good")).where("bad >= 2")
-                 .select("trait", odds.alias("odds")).where("odds > 1").orderBy(F.desc("odds"), "trait").limit(50_000))
-    model = Model(letters, {row.trait: row.odds for row in strongest.collect()})
+                 .select("trait", odds.alias("odds")).where("odds > 1"))
+    model = Model(letters, {row.trait: row.odds for row in telling.collect()})
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -71,7 +71,7 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert toxicity.restore("grumbl1t", model.letters) == "grumblit"
     assert toxicity.restore("snorkf4c3", model.letters) == "snorkface"
     assert toxicity.restore("rrrriver", model.letters) == "river"
-    for text in ("a snorkface here", "a sn0rkfac3 here", "a s n o r k f a c e here", "a snorkfaaaace here"):
+    for text in ("a snorkface here", "a sn0rkfac3 here", "a s n o r k f a c e here", "a snorkfaaaace here", "a ssnorkface here"):
         assert model.probability(text) > 0.5, text
     filler = ["river", "stone", "garden", "window"] * 10
     for text in (" ".join("".join([*filler, "snorkface"])), "s" * 150 + "norkface", ".".join([*filler, "sn0rkface"])):
