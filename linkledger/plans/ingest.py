@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkledger.operators import clicks as C
 from linkledger.operators import ledgers as G
+from linkledger.plans.totals import combined_totals
 from linkledger.session import ensure_checkpoint_dir, run_folder
 from linkledger.sources.sinks import write_batch, write_parquet
 from linkledger.sources.tables import Tables, load_tables
@@ -80,18 +81,28 @@ def posted(spark: SparkSession, out: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, name))
 
 
+def running_counters(t: Tables, out: str, deltas: DataFrame | None = None) -> DataFrame:
+    """Stored link counters plus the totals of every posted batch."""
+    deltas = posted(t.spark, out, "link_deltas") if deltas is None else deltas
+    totals = combined_totals(deltas, G.combine_link_deltas, os.path.join(out, "link_totals"))
+    return G.apply_link_deltas(t.short_links, totals)
+
+
+def running_balances(t: Tables, out: str, deltas: DataFrame | None = None) -> DataFrame:
+    """Opening balances plus the totals of every posted batch."""
+    deltas = posted(t.spark, out, "balance_deltas") if deltas is None else deltas
+    totals = combined_totals(deltas, G.combine_balance_deltas, os.path.join(out, "balance_totals"))
+    return G.apply_balance_deltas(t.publishers, totals)
+
+
 def write_snapshots(t: Tables, out: str, batch_id: str) -> None:
-    """Link counters and balances: the stored snapshots plus the posted per-batch totals.
+    """Link counters and balances as of batch ``batch_id``.
 
-    The totals of every batch posted so far are combined (sums and a latest
-    time), which equals aggregating all posted clicks and commissions but reads
-    one row per touched link or publisher per batch instead of the history.
+    They equal aggregating all posted clicks and commissions, but read one row per
+    touched link or publisher from a bounded number of stored totals.
     """
-    spark = t.spark
-    links = G.apply_link_deltas(t.short_links, G.combine_link_deltas(posted(spark, out, "link_deltas")))
-    write_parquet(links, os.path.join(out, "link_counters", f"batch_id={batch_id}"))
-    balances = G.apply_balance_deltas(t.publishers, G.combine_balance_deltas(posted(spark, out, "balance_deltas")))
-    write_parquet(balances, os.path.join(out, "publisher_balances", f"batch_id={batch_id}"))
+    write_parquet(running_counters(t, out), os.path.join(out, "link_counters", f"batch_id={batch_id}"))
+    write_parquet(running_balances(t, out), os.path.join(out, "publisher_balances", f"batch_id={batch_id}"))
 
 
 def click_ingest_batch(spark: SparkSession, location: str, out: str | None = None,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -34,6 +34,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int | str, partition_by: lis
     write_parquet(df, os.path.join(path, f"batch_id={batch_id}"), partition_by, dynamic=False)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path`` to its end, which Spark marks with a file."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """JSON lines with NULL fields written as ``null`` instead of being dropped."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)

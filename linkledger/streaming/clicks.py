@@ -2,22 +2,19 @@
 
 Every micro-batch goes through the same operators as the batch job:
 
-1. repeated request ids within the micro-batch are dropped;
-2. request ids already posted by an earlier micro-batch (as a click or as a
-   rejected hit) are dropped by an anti join against the posted rows of the
-   same dates; repeats are exact copies, so they fall on the same date and
-   only those date partitions are read; late hits are simply posted under
-   their own date;
-3. the fresh hits are resolved, gated, labelled, located and priced;
-4. clicks and rejected hits are written partitioned by (date, batch id), and
-   both ledgers plus per-batch counter and balance deltas by batch id, each
-   with dynamic partition overwrite, so a replayed micro-batch replaces its
-   own output and pays nothing twice.  The decided hits are checkpointed
-   first, so the writes never re-read the partitions they replace.
+1. a request id that any micro-batch has seen is dropped by Spark's streaming
+   state, which holds the ids in RocksDB on the executors: a repeat pays nothing
+   however late it comes, and no posted row is read to find it;
+2. the fresh hits are resolved, gated, labelled, located and priced; late hits
+   are simply posted under their own date;
+3. clicks and rejected hits are written by batch id and date, and both ledgers
+   plus per-batch counter and balance deltas by batch id.  A micro-batch that is
+   replayed after a failure starts from the same state and replaces its own
+   output, so it pays nothing twice either.
 
 Running counters and balances are the stored snapshots plus the sum of the
-posted deltas; nothing is incremented in place.  The deduplication state is
-the posted output itself, so no state store grows with the number of hits.
+posted deltas; nothing is incremented in place.  With money kept in cents, clicks
+are rounded and left out by the same rules as in the batch job.
 """
 
 from __future__ import annotations
@@ -25,15 +22,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkledger.operators import clicks as C
-from linkledger.operators import ledgers as G
-from linkledger.plans.ingest import clicks_of, decided_hits, write_outputs
+from linkledger.plans import ingest
 from linkledger.session import ensure_checkpoint_dir, run_folder
 from linkledger.sources.sinks import write_parquet
 from linkledger.sources.tables import Tables, load_tables
-from linkledger.streaming.common import ensure_table, posted_keys, read_stream
+from linkledger.streaming.common import ensure_table, keep_state_on_disk, read_stream
 
 CLICKS_SCHEMA = ("request_id bigint, link_id bigint, user_id bigint, ip string, country string, "
                  "device_type string, browser string, os string, referrer string, earnings decimal(18,9), "
@@ -61,23 +56,10 @@ def _path(out: str, name: str) -> str:
     return os.path.join(out, name)
 
 
-def fresh_hits(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """Hits of this micro-batch whose request id no other micro-batch has posted."""
-    hits = C.distinct_hits(batch).withColumn("date", F.to_date("ts"))
-    dates = [r.date for r in hits.select("date").distinct().collect()]
-    seen = posted_keys(spark, _path(out, "clicks"), CLICKS_SCHEMA, "request_id", dates, batch_id).unionByName(
-        posted_keys(spark, _path(out, "rejected_hits"), REJECTED_SCHEMA, "request_id", dates, batch_id))
-    return hits.join(seen, ["date", "request_id"], "left_anti").drop("date")
-
-
 def post_micro_batch(t: Tables, batch: DataFrame, out: str, batch_id: int) -> None:
-    """Price the fresh hits of one micro-batch and write every output for ``batch_id``."""
-    spark = t.spark
-    ensure_checkpoint_dir(spark)
-    # cut the lineage before writing: the anti join reads partitions that the writes below replace
-    decided = decided_hits(t, fresh_hits(spark, batch, out, batch_id)).checkpoint(eager=True)
-    clicks = clicks_of(decided, keep_code=True)
-    write_outputs(decided, clicks, G.referral_commissions(clicks, t.publishers), out, batch_id)
+    """Price the hits of one micro-batch and write every output for ``batch_id``."""
+    ensure_checkpoint_dir(t.spark)
+    ingest.post_decided(t, ingest.decided_hits(t, batch).checkpoint(eager=True), out, batch_id)
 
 
 def posted(spark: SparkSession, out: str, name: str) -> DataFrame:
@@ -87,12 +69,12 @@ def posted(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 def running_counters(t: Tables, out: str) -> DataFrame:
     """Stored link counters plus every posted delta."""
-    return G.apply_link_deltas(t.short_links, G.combine_link_deltas(posted(t.spark, out, "link_deltas")))
+    return ingest.running_counters(t, out, posted(t.spark, out, "link_deltas"))
 
 
 def running_balances(t: Tables, out: str) -> DataFrame:
     """Opening balances plus every posted delta."""
-    return G.apply_balance_deltas(t.publishers, G.combine_balance_deltas(posted(t.spark, out, "balance_deltas")))
+    return ingest.running_balances(t, out, posted(t.spark, out, "balance_deltas"))
 
 
 def start_click_stream(t: Tables, requests: DataFrame, out: str, available_now: bool = True,
@@ -100,7 +82,8 @@ def start_click_stream(t: Tables, requests: DataFrame, out: str, available_now:
     """Start the ingest query over the streaming ``requests``; returns the running query."""
     for name, (schema, parts) in OUTPUTS.items():
         ensure_table(t.spark, _path(out, name), schema, parts)
-    writer = (requests.writeStream.foreachBatch(lambda df, bid: post_micro_batch(t, df, out, bid))
+    keep_state_on_disk(t.spark)
+    writer = (requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(lambda df, bid: post_micro_batch(t, df, out, bid))
               .option("checkpointLocation", _path(out, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")

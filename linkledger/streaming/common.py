@@ -1,15 +1,18 @@
-"""Shared pieces of the streaming jobs: sources and idempotent posting."""
+"""Shared pieces of the streaming jobs: sources, output tables and state."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkledger.sources.schemas import TABLES
 
+STATE = "spark.sql.streaming.stateStore"
+STATE_CLASSES = "org.apache.spark.sql.execution.streaming.state"
+HEAP_STATE = f"{STATE_CLASSES}.HDFSBackedStateStoreProvider"
+
 
 def stream_glob(location: str, name: str) -> str:
     """A path pattern matching ``<location>/<name>.parquet`` whether it is one file or a folder of files."""
@@ -34,18 +37,19 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType | str, parti
     spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def posted_keys(spark: SparkSession, path: str, schema: StructType | str, key: str, dates: list,
-                batch_id: int) -> DataFrame:
-    """Keys already posted at ``path`` on ``dates`` by micro-batches other than ``batch_id``.
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let stateful queries keep their keys in RocksDB and save only what a micro-batch changed.
 
-    ``date`` is a partition column, so only the partitions of those dates are read.
+    A query's state then costs executor disk instead of heap, and a micro-batch
+    costs what its own rows cost.  A store chosen for the cluster is kept.
     """
-    posted = spark.read.schema(schema).parquet(path)
-    return posted.filter(F.col("date").isin(dates) & (F.col("batch_id") != F.lit(batch_id))).select(
-        "date", key).distinct()
+    if spark.conf.get(f"{STATE}.providerClass", HEAP_STATE) == HEAP_STATE:
+        spark.conf.set(f"{STATE}.providerClass", f"{STATE_CLASSES}.RocksDBStateStoreProvider")
+        spark.conf.set(f"{STATE}.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-     .parquet(path))
+def aggregation_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """The groups (``key``) and totals (``value``) a streaming aggregation holds, or None before its first micro-batch."""
+    operators = spark.read.format("state-metadata").load(checkpoint).filter("operatorName = 'stateStoreSave'")
+    found = operators.select("operatorId").first()
+    return None if found is None else spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)

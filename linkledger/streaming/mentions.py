@@ -2,15 +2,14 @@
 
 A message mentions a link when its text contains the base URL and the text
 after its last ``/`` equals the link's code exactly.  Each update id counts
-once: within a micro-batch repeats are dropped, and an update already posted
-by an earlier micro-batch is found by an anti join against the posted
-mentions of the same dates (re-deliveries are exact copies, so they share the
-receive date).  Only qualifying updates need posting, since a copy of a
-message that mentions nothing mentions nothing either.
-
-Per micro-batch the job writes the new mentions and a per-link delta, both by
-batch id with dynamic partition overwrite; the running counts are the sum of
-the deltas and are rewritten after every micro-batch.
+once, however late a copy is delivered.
+
+Both the update ids seen and the running count per code live in Spark's streaming
+state, so a micro-batch looks up only its own messages and codes, however long the
+stream has been running, and a restart goes on from the checkpoint.  Every
+micro-batch posts the new counts of the links it touched; the full table of counts
+is read from the state.  Counts are kept per code: a link created later also gets
+the mentions that came before it.
 """
 
 from __future__ import annotations
@@ -19,15 +18,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkledger.plans.links import BASE_URL
-from linkledger.session import ensure_checkpoint_dir, run_folder
-from linkledger.sources.sinks import write_parquet
+from linkledger.session import run_folder
+from linkledger.sources.sinks import write_batch
 from linkledger.sources.tables import load_tables
-from linkledger.streaming.common import ensure_table, posted_keys, read_stream, write_partitions
-
-MENTIONS_SCHEMA = "update_id bigint, short_code string, received_at timestamp_ntz, date date, batch_id bigint"
-DELTA_SCHEMA = "link_id bigint, mentions bigint, batch_id bigint"
+from linkledger.streaming.common import aggregation_state, keep_state_on_disk, read_stream
 
 
 def mentioned_codes(updates: DataFrame, base_url: str = BASE_URL) -> DataFrame:
@@ -37,47 +34,47 @@ def mentioned_codes(updates: DataFrame, base_url: str = BASE_URL) -> DataFrame:
         "update_id", F.substring_index(text, "/", -1).alias("short_code"), "received_at")
 
 
-def mention_counts(mentions: DataFrame, links: DataFrame) -> DataFrame:
-    """Per link, the number of mentions whose code is exactly the link's code."""
-    per_code = mentions.groupBy("short_code").agg(F.count(F.lit(1)).alias("mentions"))
-    return per_code.join(links.select(F.col("id").alias("link_id"), "short_code"), "short_code").select(
-        "link_id", "mentions")
+def code_counts(updates: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """Distinct updates that mention each code; over a stream, the running counts.
+
+    A copy of a message that mentions nothing mentions nothing either, so only
+    ids of updates with a mention are remembered.
+    """
+    return mentioned_codes(updates, base_url).dropDuplicates(["update_id"]).groupBy("short_code").agg(
+        F.count(F.lit(1)).alias("mentions"))
+
+
+def per_link(counts: DataFrame, links: DataFrame) -> DataFrame:
+    """The counts of those codes that are some link's code exactly."""
+    return counts.join(links.select(F.col("id").alias("link_id"), "short_code"), "short_code").select("link_id", "mentions")
 
 
-def post_mentions(spark: SparkSession, batch: DataFrame, links: DataFrame, out: str, batch_id: int,
-                  base_url: str = BASE_URL) -> None:
-    """Post the new mentions of one micro-batch and rewrite the running counts."""
-    ensure_checkpoint_dir(spark)
-    found = mentioned_codes(batch.dropDuplicates(["update_id"]), base_url).withColumn(
-        "date", F.to_date("received_at"))
-    dates = [r.date for r in found.select("date").distinct().collect()]
-    seen = posted_keys(spark, os.path.join(out, "mentions"), MENTIONS_SCHEMA, "update_id", dates, batch_id)
-    fresh = found.join(seen, ["date", "update_id"], "left_anti").withColumn(
-        "batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
-    write_partitions(fresh, os.path.join(out, "mentions"), ["date", "batch_id"])
-    write_partitions(mention_counts(fresh, links).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                     os.path.join(out, "deltas"), ["batch_id"])
-    write_parquet(running_mentions(spark, out), os.path.join(out, "mention_counts"))
+def start_mention_counts(spark: SparkSession, updates: DataFrame, links: DataFrame, out: str,
+                         base_url: str = BASE_URL) -> StreamingQuery:
+    """Start counting; each micro-batch writes the changed counts below ``mention_counts``."""
+    keep_state_on_disk(spark)
+    return (code_counts(updates, base_url).writeStream.outputMode("update")
+            .foreachBatch(lambda changed, batch_id: write_batch(per_link(changed, links), os.path.join(out, "mention_counts"), batch_id))
+            .option("checkpointLocation", os.path.join(out, "checkpoint"))
+            .trigger(availableNow=True).start())
 
 
-def running_mentions(spark: SparkSession, out: str) -> DataFrame:
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(out, "deltas"))
-    return deltas.groupBy("link_id").agg(F.sum("mentions").cast("bigint").alias("mentions"))
+def running_mentions(spark: SparkSession, links: DataFrame, out: str) -> DataFrame:
+    """Mentions of every link so far, from the state of the stream at ``out``."""
+    state = aggregation_state(spark, os.path.join(out, "checkpoint"))
+    if state is None:
+        return spark.createDataFrame([], "link_id bigint, mentions bigint")
+    return per_link(state.select(F.col("key.short_code"), F.col("value.count").alias("mentions")), links)
 
 
 def mention_counts_stream(spark: SparkSession, location: str, out: str | None = None,
                           base_url: str = BASE_URL, max_files: int | None = None) -> DataFrame:
-    """Count mentions over the whole chat update stream; returns the final running counts."""
+    """Count mentions over the whole chat update stream; returns the running counts at its end."""
     links = load_tables(spark, location).short_links
     target = out or run_folder(spark, "mention_counts_stream")
-    ensure_table(spark, os.path.join(target, "mentions"), MENTIONS_SCHEMA, ["date", "batch_id"])
-    ensure_table(spark, os.path.join(target, "deltas"), DELTA_SCHEMA, ["batch_id"])
-    query = (read_stream(spark, location, "chat_updates", max_files).writeStream
-             .foreachBatch(lambda df, bid: post_mentions(spark, df, links, target, bid, base_url))
-             .option("checkpointLocation", os.path.join(target, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return running_mentions(spark, target)
+    updates = read_stream(spark, location, "chat_updates", max_files)
+    start_mention_counts(spark, updates, links, target, base_url).awaitTermination()
+    return running_mentions(spark, links, target)
 
 
 # Reference SQL: distinct qualifying updates, their code, and the links with that exact code.

@@ -64,20 +64,42 @@ def test_stream_equals_batch_across_restart(spark, sf01, tmp_path):
     log.unpersist()
 
 
-def test_replayed_micro_batch_pays_once(spark, odd, tmp_path):
+def test_repeats_and_replays_pay_once(spark, odd, tmp_path):
     t = load_tables(spark, odd)
-    out = str(tmp_path / "out")
-    for name, (schema, parts) in S.OUTPUTS.items():
-        S.ensure_table(spark, os.path.join(out, name), schema, parts)
-    S.post_micro_batch(t, t.redirect_log, out, 0)
-    once = S.posted(spark, out, "platform_ledger").agg(F.count("*"), F.sum("amount")).first()
+    out, src = str(tmp_path / "out"), str(tmp_path / "src")
+    folder = os.path.join(src, "redirect_log.parquet")
+    totals = lambda: S.posted(spark, out, "platform_ledger").agg(F.count("*"), F.sum("amount")).first()
+
+    def run():
+        S.start_click_stream(t, read_stream(spark, src, "redirect_log", max_files=1), out).awaitTermination()
+
+    _add_file(spark, t.redirect_log, folder, 1)
+    run()
+    once = totals()
+    assert once[0] > 0
+    # the same micro-batch again, as after a failure before it was committed
     S.post_micro_batch(t, t.redirect_log, out, 0)
-    assert S.posted(spark, out, "platform_ledger").agg(F.count("*"), F.sum("amount")).first() == once
-    S.post_micro_batch(t, t.redirect_log, out, 1)
-    assert S.posted(spark, out, "platform_ledger").agg(F.count("*"), F.sum("amount")).first() == once
+    assert totals() == once
+    # every hit delivered again after a restart
+    _add_file(spark, t.redirect_log, folder, 2)
+    run()
+    assert totals() == once
     assert S.posted(spark, out, "clicks").filter(F.col("batch_id") == 1).count() == 0
 
 
+def test_stream_in_cents_equals_batch_in_cents(spark, sf01, tmp_path):
+    from linkledger.plans import ingest
+
+    t = load_tables(spark, sf01, cents=True)
+    batch, stream = str(tmp_path / "batch"), str(tmp_path / "stream")
+    ingest.post_batch(t, t.redirect_log, batch, "0")
+    S.start_click_stream(t, read_stream(spark, sf01, "redirect_log"), stream).awaitTermination()
+    for name in ("clicks", "platform_ledger", "link_deltas", "balance_deltas"):
+        columns = [c for c in S.posted(spark, stream, name).columns if c != "batch_id"]
+        want, got = ({tuple(r) for r in frame.select(*columns).collect()}
+                     for frame in (ingest.posted(spark, batch, name), S.posted(spark, stream, name)))
+        assert got == want and want, name
+
 
 def test_mentions_count_each_update_once(spark, tmp_path):
     from datetime import datetime
@@ -109,6 +131,10 @@ def test_mentions_count_each_update_once(spark, tmp_path):
     _add_file(spark, spark.createDataFrame(second, CHAT_UPDATES), folder, 2)
     got = {r.link_id: r.mentions for r in M.mention_counts_stream(spark, src, out=out, max_files=1).collect()}
     assert got == {1: 3, 2: 1, 3: 1}
+    # the second micro-batch posts only the count it changed
+    posted = spark.read.parquet(os.path.join(out, "mention_counts"))
+    assert {(r.batch_id, r.link_id, r.mentions) for r in posted.collect()} == {(0, 1, 2), (0, 2, 1), (0, 3, 1), (1, 1, 3)}
+    assert M.running_mentions(spark, spark.read.parquet(os.path.join(src, "short_links.parquet")), out).count() == 3
 
 
 def test_limits_flag_only_over_budget_windows(spark, tmp_path):
