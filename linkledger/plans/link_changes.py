@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
@@ -258,52 +258,56 @@ def _import_rows(api_calls: DataFrame, links: DataFrame, publishers: DataFrame)
                     (has_expiry & ~F.coalesce(iso & parse_iso_utc(expires).isNotNull(), F.lit(False))).alias("bad_expiry")))
 
 
-def _import_fold(rows: DataFrame) -> DataFrame:
+def _with_room(rows: DataFrame) -> DataFrame:
+    """Add ``roomy``: the publisher stays within its quota even if every submitted URL becomes a link."""
+    group = Window.partitionBy("key", F.when(~F.col("has_user"), F.col("call_id")))
+    return rows.withColumn("roomy", ~F.col("has_user") | F.col("premium") | (
+        F.col("owned0") + F.count_if("ok_body").over(group) <= FREE_LINK_QUOTA))
+
+
+def _import_outcomes(rows: DataFrame) -> DataFrame:
+    """Outcome per row; only publishers that may reach their quota are folded request by request."""
+    refused = (F.when(~F.col("url_ok"), "invalid_url")
+               .when(F.col("has_alias") & (F.col("alias_exists") | F.col("alias_blocked")), "alias_taken")
+               .when(F.col("bad_expiry"), "bad_expiry"))
+    judged = rows.withColumn("refused", F.when(~F.col("has_user"), "unauthorized").when(~F.col("ok_body"), "bad_body").otherwise(refused))
+
     def start(row):
         return {"owned": int(row["owned0"]), "call": None, "quota": False}
 
     def step(state, row):
-        if not row["ok_body"]:
-            outcome = "bad_body"
-        else:
+        outcome = row["refused"] or "created"
+        if outcome != "bad_body":
             if row["call_id"] != state["call"]:
                 state["call"] = row["call_id"]
-                need = row["n"] if row["mass"] else 1
-                state["quota"] = (not row["premium"]) and state["owned"] + need > FREE_LINK_QUOTA
+                state["quota"] = state["owned"] + (row["n"] if row["mass"] else 1) > FREE_LINK_QUOTA
             if state["quota"]:
                 outcome = "quota"
-            elif not row["url_ok"]:
-                outcome = "invalid_url"
-            elif row["has_alias"] and (row["alias_exists"] or row["alias_blocked"]):
-                outcome = "alias_taken"
-            elif row["bad_expiry"]:
-                outcome = "bad_expiry"
-            else:
-                outcome = "created"
+            elif outcome == "created":
                 state["owned"] += 1
         return {"call_id": row["call_id"], "item": row["item"], "outcome": outcome}
 
-    schema = "call_id long, item int, outcome string"
-    # anonymous requests depend on no other, and all of them would meet in one task
-    anonymous = rows.filter(~F.col("has_user")).select("call_id", "item", F.lit("unauthorized").alias("outcome"))
-    return ordered_scan(rows.filter("has_user"), ["key"], ["ts", "call_id", "item"], schema, start, step).unionByName(anonymous)
+    decided = judged.filter("roomy").select("call_id", "item", F.coalesce("refused", F.lit("created")).alias("outcome"))
+    near_quota = judged.filter("not roomy").select("key", "ts", "call_id", "item", "owned0", "mass", "n", "refused")
+    return decided.unionByName(ordered_scan(
+        near_quota, ["key"], ["ts", "call_id", "item"], "call_id long, item int, outcome string", start, step))
 
 
 def link_imports(api_calls: DataFrame, links: DataFrame, publishers: DataFrame, seed: str = "0") -> DataFrame:
     """One outcome per submitted URL, with the short code of every created link.
 
-    Quotas are folded per publisher in request order.  Aliases couple
-    publishers, so the fold is repeated with the current winner of each alias
-    (its earliest created claim) until the winners stop changing; each pass
-    settles at least the earliest request whose outcome was still in doubt.
+    Quotas hold per publisher in request order.  Aliases couple publishers, so the
+    requests are judged again with the current winner of each alias (its earliest
+    created claim) until the winners stop changing; each pass settles at least the
+    earliest request whose outcome was still in doubt.
     """
     ensure_checkpoint_dir(api_calls.sparkSession)
-    rows = _import_rows(api_calls, links, publishers).withColumn("_k", order_key()).checkpoint()
+    rows = _with_room(_import_rows(api_calls, links, publishers)).withColumn("_k", order_key()).checkpoint()
     winners = rows.sparkSession.createDataFrame([], "alias string, _win struct<ts:timestamp_ntz,call_id:bigint>")
     while True:
         judged = rows.join(winners, "alias", "left").withColumn(
             "alias_blocked", F.coalesce(F.col("_win") < F.col("_k"), F.lit(False))).drop("_win")
-        outcomes = _import_fold(judged).checkpoint()
+        outcomes = _import_outcomes(judged).checkpoint()
         fresh = (outcomes.filter(F.col("outcome") == "created").join(rows.select("call_id", "item", "alias", "_k"),
                                                                     ["call_id", "item"])
                  .filter(F.col("alias").isNotNull() & (F.col("alias") != ""))

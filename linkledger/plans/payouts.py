@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions import json_body as J
@@ -18,7 +18,7 @@ from linkledger.sources.tables import Tables, load_tables
 
 DECISION_STATUSES = ["pending", "approved", "rejected"]
 MINIMUM, PREMIUM_MINIMUM = Decimal("10"), Decimal("5")
-LARGEST = Decimal("99999999.995")
+OUTCOME_SCHEMA = "call_id long, user_id long, outcome string, amount decimal(10,2), balance_after decimal(18,9)"
 NUMERAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
@@ -86,59 +86,62 @@ def _admission_requests(api_calls: DataFrame, publishers: DataFrame) -> DataFram
         .when(~numeric | amount.isNull(), "invalid_amount")
         .when(amount < minimum, "below_minimum"))
     return typed.select(
-        "call_id", "ts", F.coalesce(F.col("user_id"), F.lit(-1)).alias("key"),
-        F.col("user_id").isNotNull().alias("has_user"), static.alias("static"),
-        F.when(numeric & amount.isNotNull(), F.trim(F.col("_amount_text"))).alias("amount_num"),
-        F.coalesce(F.col("_balance"), F.lit(0)).cast(MONEY).cast("string").alias("balance"))
+        "call_id", "ts", "user_id", static.alias("static"),
+        # half up to cents; NULL if the column cannot hold it
+        F.when(numeric & amount.isNotNull(), F.trim(F.col("_amount_text"))).try_cast(CENTS).alias("amount"),
+        F.coalesce(F.col("_balance"), F.lit(0)).cast(MONEY).alias("balance"))
+
+
+def with_running_sums(prepared: DataFrame) -> DataFrame:
+    """Add ``asked``, what a publisher's possible requests add up to so far, and ``over``, whether that ever exceeded its balance.
+
+    A request for more than the untouched balance is refused whatever came before.
+    Requests without an account depend on no other, so each is a group of its own.
+    """
+    hopeless = F.col("amount").isNull() | (F.col("amount") > F.col("balance"))
+    prepared = prepared.withColumn("static", F.coalesce("static", F.when(hopeless, "insufficient_balance")))
+    valid = F.col("static").isNull()
+    alone = F.when(F.col("static") == "unauthorized", F.col("call_id"))
+    so_far = Window.partitionBy("user_id", "_alone").orderBy("ts", "call_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = prepared.withColumn("_alone", alone).withColumn(
+        "asked", F.coalesce(F.sum(F.when(valid, F.col("amount"))).over(so_far), F.lit(0)))
+    return summed.withColumn("over", F.max(valid & (F.col("asked") > F.col("balance"))).over(so_far)).drop("_alone")
 
 
 def admissions(api_calls: DataFrame, publishers: DataFrame, credits: DataFrame | None = None) -> DataFrame:
-    """One outcome per withdrawal request, folded per publisher over its running balance.
+    """One outcome per withdrawal request, in order over each publisher's running balance.
 
-    Refused requests take nothing, so the running balance cannot be a plain
-    running sum; the fold walks each publisher's requests in order.  ``credits``
+    As long as a publisher's requests together stay within its balance, running sums
+    decide them.  Once one is refused they no longer do, since it takes nothing; from
+    there on the publisher's requests are folded one by one.  ``credits``
     (``call_id``, ``credit``) is what came in on top of the stored balance by the
     time of a request.
     """
     prepared = _admission_requests(api_calls, publishers)
     if credits is not None:
-        held = F.col("balance").cast(MONEY) + F.coalesce("credit", F.lit(0))
-        prepared = prepared.join(credits, "call_id", "left").withColumn("balance", held.cast(MONEY).cast("string")).drop("credit")
+        held = (F.col("balance") + F.coalesce("credit", F.lit(0))).cast(MONEY)
+        prepared = prepared.join(credits, "call_id", "left").withColumn("balance", held).drop("credit")
+    summed = with_running_sums(prepared)
+    within = summed.filter(~F.col("over")).select(
+        "call_id", "user_id", F.coalesce("static", F.lit("accepted")).alias("outcome"), "amount",
+        F.when(~F.col("static").eqNullSafe("unauthorized"), F.col("balance") - F.col("asked")).cast(MONEY).alias("balance_after"))
 
     def start(row):
-        return {"spent": Decimal(0)}
+        # the first row is the first request refused for what came before it, and took nothing
+        return {"spent": row["asked"] - row["amount"]}
 
     def step(state, row):
-        outcome = row["static"]
-        amount = None
-        if row["amount_num"] is not None:
-            asked = Decimal(row["amount_num"])
-            # an amount that the column cannot hold is reported as NULL
-            amount = asked.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if abs(asked) < LARGEST else None
-        balance = Decimal(row["balance"]) - state["spent"]
+        outcome, amount = row["static"], row["amount"]
+        balance = row["balance"] - state["spent"]
         if outcome is None:
-            if amount is None or amount > balance:
-                outcome = "insufficient_balance"
-            else:
-                outcome = "accepted"
-                state["spent"] += amount
-                balance -= amount
-        known = outcome != "unauthorized"
-        return {"call_id": row["call_id"], "key": row["key"], "has_user": row["has_user"], "outcome": outcome,
-                "amount": None if amount is None else str(amount),
-                "balance_after": str(balance) if known else None}
-
-    schema = "call_id long, key long, has_user boolean, outcome string, amount string, balance_after string"
-    # requests without a known account depend on no other, and all anonymous ones would meet in one task
-    unknown = F.coalesce(F.col("static") == "unauthorized", F.lit(False))
-    aside = prepared.filter(unknown).select(
-        "call_id", "key", "has_user", F.col("static").alias("outcome"),
-        F.col("amount_num").try_cast(CENTS).cast("string").alias("amount"),
-        F.lit(None).cast("string").alias("balance_after"))
-    folded = ordered_scan(prepared.filter(~unknown), ["key"], ["ts", "call_id"], schema, start, step).unionByName(aside)
-    return folded.select("call_id", F.when(F.col("has_user"), F.col("key")).alias("user_id"), "outcome",
-                         F.col("amount").cast(CENTS).alias("amount"),
-                         F.col("balance_after").cast(MONEY).alias("balance_after"))
+            outcome = "insufficient_balance" if amount > balance else "accepted"
+        if outcome == "accepted":
+            state["spent"] += amount
+            balance -= amount
+        return {"call_id": row["call_id"], "user_id": row["user_id"], "outcome": outcome, "amount": amount, "balance_after": balance}
+
+    folded = ordered_scan(summed.filter("over"), ["user_id"], ["ts", "call_id"], OUTCOME_SCHEMA, start, step)
+    return within.unionByName(folded)
 
 
 def payout_admission_job(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
