@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.sources.schemas import MONEY, TABLES
+from linkledger.sources.text_tables import BAD_COLUMNS, read_text_table
 
 CENTS_SETTING = "linkledger.money.cents"
 
@@ -23,16 +24,16 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` from ``location`` with its declared schema."""
-    reader = spark.read.schema(TABLES[name])
+    """Read table ``name`` from ``location`` with its declared schema.
+
+    In CSV and JSON tables, a value that doesn't fit its column is an error.
+    """
     path = table_path(location, name, fmt)
-    if fmt == "parquet":
-        return reader.parquet(path)
-    if fmt == "json":
-        return reader.json(path)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+    if fmt in ("csv", "json"):
+        rows = read_text_table(spark, path, TABLES[name], fmt)
+        problem = F.concat_ws(" ", F.lit(f"{name}: value does not fit its column:"), "bad_column", "bad_value")
+        return rows.filter(F.when(F.col("bad_value").isNull(), True).otherwise(F.raise_error(problem).cast("boolean"))).drop(*BAD_COLUMNS)
+    return spark.read.schema(TABLES[name]).format(fmt).load(path)
 
 
 def in_cents(df: DataFrame) -> DataFrame:
@@ -63,6 +64,10 @@ class Tables:
             self._frames[name] = self.posted(read_table(self.spark, self.location, name, self.fmt))
         return self._frames[name]
 
+    def replace(self, name: str, frame: DataFrame) -> None:
+        """Use ``frame`` as table ``name`` from now on."""
+        self._frames[name] = self.posted(frame)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 

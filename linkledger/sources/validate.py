@@ -3,6 +3,7 @@
 The checks are the constraints of the source schema, applied in this order,
 and a rejected row reports the first one it breaks:
 
+0. ``type``       values that don't fit their column, in CSV and JSON tables only
 1. ``not_null``   required columns
 2. ``length``     character limits of the VARCHAR columns
 3. ``unique``     ids and natural keys; the lowest id keeps a repeated value
@@ -20,14 +21,17 @@ never shuffled for the checks themselves.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.operators.sizing import broadcast_if_small
 from linkledger.session import run_folder
+from linkledger.sources.schemas import TABLES
 from linkledger.sources.sinks import write_parquet
-from linkledger.sources.tables import Tables, load_tables
+from linkledger.sources.tables import Tables, load_tables, table_path
+from linkledger.sources.text_tables import load_text_table
 
 # Constraint lists of the source schema, in the order a row is reported against them.
 NOT_NULL = {
@@ -41,10 +45,12 @@ NOT_NULL = {
 }
 MAX_LENGTH = {
     "publishers": [("username", 50), ("email", 100), ("referral_code", 20)],
-    "short_links": [("short_code", 200), ("alias", 50), ("title", 255)],
+    "short_links": [("short_code", 200), ("alias", 50), ("title", 255), ("password", 255)],
     "payouts": [("method", 50), ("status", 20)],
-    "owned_domains": [("domain", 255)],
-    "link_views": [("country", 2), ("city", 100)],
+    "owned_domains": [("domain", 255), ("verification_code", 100)],
+    "link_views": [("country", 2), ("city", 100), ("device_type", 50), ("browser", 50), ("os", 50)],
+    "platform_ledger": [("source", 50)],
+    "rate_card": [("country_code", 10), ("country_name", 100)],
 }
 UNIQUE = {
     "publishers": ["id", "username", "email", "referral_code"],
@@ -150,13 +156,21 @@ def accepted(t: Tables, table: str, rejected: DataFrame) -> DataFrame:
                          if c in defaults else F.col(c) for c in df.columns])
 
 
-def table_load_validate_job(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+def misfits(t: Tables, table: str, target: str) -> DataFrame:
+    """Rows of a text table with a value that doesn't fit its column; the others become the table to be checked."""
+    folder = os.path.join(target, "typed", table)
+    load_text_table(t.spark, table_path(t.location, table, t.fmt), TABLES[table], folder, t.fmt)
+    t.replace(table, t.spark.read.schema(TABLES[table]).parquet(os.path.join(folder, "accepted")))
+    refused = t.spark.read.parquet(os.path.join(folder, "refused"))
+    return refused.select(F.lit(table).alias("table_name"), "id", F.lit("type").alias("rule"), F.col("bad_column").alias("column"))
+
+
+def table_load_validate_job(spark: SparkSession, location: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Validate every table; write accepted rows per table and the quarantine; return the quarantine."""
-    t = load_tables(spark, location)
+    t = load_tables(spark, location, fmt)
     target = out or run_folder(spark, "table_load_validate")
-    rejected = quarantine(t, VALIDATED[0])
-    for table in VALIDATED[1:]:
-        rejected = rejected.unionByName(quarantine(t, table))
+    found = [misfits(t, table, target) for table in VALIDATED] if fmt in ("csv", "json") else []
+    rejected = reduce(DataFrame.unionByName, found + [quarantine(t, table) for table in VALIDATED])
     write_parquet(rejected, os.path.join(target, "quarantine"), ["table_name"], dynamic=False)
     stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(os.path.join(target, "quarantine"))
     for table in VALIDATED:

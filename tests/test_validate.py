@@ -2,8 +2,12 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from linkledger.sources import schemas as S
 from linkledger.sources import validate as V
+from linkledger.sources.tables import read_table
+from linkledger.sources.text_tables import read_text_table, write_text_table
 from oracle import assert_same
 
 T0 = datetime(2025, 1, 1)
@@ -101,3 +105,49 @@ def test_rerun_into_same_folder_replaces_quarantine(spark, sf01, tmp_path):
     assert V.table_load_validate_job(spark, root, out=out).count() == len(EXPECTED)
     clean = {tuple(r) for r in V.table_load_validate_job(spark, sf01).collect()}
     assert {tuple(r) for r in V.table_load_validate_job(spark, sf01, out=out).collect()} == clean
+
+
+def test_every_length_limit(spark, tmp_path):
+    defaults = {"bigint": 1, "boolean": True, "timestamp_ntz": T0}
+    for table in V.VALIDATED:
+        schema = S.TABLES[table]
+        limits = V.MAX_LENGTH.get(table, [])
+        rows = []
+        for n, (column, limit) in enumerate(limits):
+            for row_id, length in ((2 * n + 2, limit), (2 * n + 3, limit + 1)):
+                values = {f.name: defaults.get(f.dataType.simpleString(), Decimal(1) if "decimal" in f.dataType.simpleString() else f"{row_id}")
+                          for f in schema}
+                rows.append(tuple((values | {"id": row_id, column: f"{row_id:x}".ljust(length, "x")[:length]}).values()))
+        owner = tuple(defaults.get(f.dataType.simpleString(), Decimal(1) if "decimal" in f.dataType.simpleString() else "a") for f in schema)
+        _write(spark, str(tmp_path), table, [owner, *rows])
+    got = {tuple(r) for r in V.table_load_validate_job(spark, str(tmp_path), out=str(tmp_path / "out")).collect()}
+    assert got == {(table, 2 * n + 3, "length", column) for table, limits in V.MAX_LENGTH.items() for n, (column, _) in enumerate(limits)}
+
+
+def test_text_tables_refuse_what_does_not_fit(spark, tmp_path):
+    root = str(tmp_path / "in")
+    _tables(spark, root)
+    for fmt in ("csv", "json"):
+        for table in V.VALIDATED:
+            rows = spark.read.parquet(os.path.join(root, f"{table}.parquet"))
+            if table == "rate_card":
+                rows = rows.selectExpr("id", "country_code", "country_name", "if(id = 1, 'abc', cast(rate as string)) AS rate",
+                                       "is_active", "created_at", "updated_at")
+            write_text_table(rows, os.path.join(root, f"{table}.{fmt}"), fmt)
+        got = {tuple(r) for r in V.table_load_validate_job(spark, root, out=str(tmp_path / fmt), fmt=fmt).collect()}
+        # without the first "US" row the second is no repeat
+        assert got == EXPECTED - {("rate_card", 2, "unique", "country_code")} | {("rate_card", 1, "type", "rate")}
+        with pytest.raises(Exception, match="rate abc"):
+            read_table(spark, root, "rate_card", fmt).collect()
+
+
+def test_text_round_trip_is_exact(spark, tmp_path):
+    texts = [None, "", " a ", 'say "hi"', "a,b", "line\nbreak", "\\", "émile 漢字", "null", "'"]
+    rows = [(n, text, f"{n}@x", text, None, Decimal("0.000000001") * n, None, datetime(2024, 2, 29, 1, 2, 3, 456789 + n), n % 2 == 0,
+             None, None, False, None) for n, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, S.PUBLISHERS)
+    for fmt in ("csv", "json"):
+        path = str(tmp_path / fmt)
+        write_text_table(table, path, fmt)
+        back = read_text_table(spark, path, S.PUBLISHERS, fmt)
+        assert sorted(map(tuple, back.collect())) == [(*row, None, None) for row in rows]
