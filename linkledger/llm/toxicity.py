@@ -180,6 +180,14 @@ class Model:
     _words: dict[str, set[str]] = field(default_factory=dict)
     _scores: dict[str, float] = field(default_factory=dict)
 
+    def __post_init__(self):
+        self._single = {DOUBLED.sub(r"\1", trait) for trait in self.evidence}
+
+    def _may_hide_evidence(self, word: str) -> bool:
+        """Whether some trait equals a trait of ``word`` but for doubled letters; only then is it worth decoding."""
+        single = DOUBLED.sub(r"\1", word)
+        return f"{single} " in self._single or any(single[:size] in self._single for size in range(1, max(PREFIXES) + 1))
+
     def _evidence_of(self, word: str) -> float:
         return max((self.evidence.get(trait, 0.0) for trait in traits(word)), default=0.0)
 
@@ -190,7 +198,7 @@ class Model:
             score = self._scores.get(word)
             if score is None:
                 score = self._evidence_of(word)
-                if not score and DOUBLED.search(word):
+                if not score and DOUBLED.search(word) and self._may_hide_evidence(word):
                     score = self._evidence_of(restore(word, self.letters))
                 if len(self._scores) >= CACHED_WORDS:
                     self._scores.clear()
