@@ -15,11 +15,19 @@ from linkledger.functions.frames import top_k_per
 from linkledger.functions.periods import DEFAULT_AS_OF, LINK_DEFAULT, LINK_PERIODS, midnight, period_start, ts_lit
 from linkledger.operators.clicks import distinct_hits, links_by_code
 from linkledger.sources.schemas import MONEY
-from linkledger.sources.tables import load_tables
+from linkledger.sources.tables import Tables, load_tables
 
 BASE_URL = "https://lnk.example"
 
 
+def _views(t: Tables, owner: int | None) -> DataFrame:
+    """All clicks, or with ``owner`` those on links of that publisher."""
+    if owner is None:
+        return t.link_views
+    owned = t.short_links.filter(F.col("user_id") == owner).select(F.col("id").alias("link_id"))
+    return t.link_views.join(owned, "link_id", "left_semi")
+
+
 def _in_period(views: DataFrame, period: str | None, as_of: str) -> DataFrame:
     start = period_start(as_of, period, LINK_PERIODS, LINK_DEFAULT)
     return views.filter((F.col("clicked_at") > ts_lit(start)) & F.col("link_id").isNotNull())
@@ -45,8 +53,8 @@ GROUP BY 1, 2
 
 
 def link_daily_job(spark: SparkSession, location: str, period: str = LINK_DEFAULT,
-                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return link_daily(load_tables(spark, location).link_views, period, as_of)
+                   as_of: str = DEFAULT_AS_OF, owner: int | None = None) -> DataFrame:
+    return link_daily(_views(load_tables(spark, location), owner), period, as_of)
 
 
 def link_countries(views: DataFrame, period: str | None = LINK_DEFAULT, as_of: str = DEFAULT_AS_OF,
@@ -71,8 +79,8 @@ SELECT link_id, rank, country, clicks, earnings FROM r WHERE rank <= 10
 
 
 def link_countries_job(spark: SparkSession, location: str, period: str = LINK_DEFAULT,
-                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return link_countries(load_tables(spark, location).link_views, period, as_of)
+                       as_of: str = DEFAULT_AS_OF, owner: int | None = None) -> DataFrame:
+    return link_countries(_views(load_tables(spark, location), owner), period, as_of)
 
 
 def referrer_label(col: Column) -> Column:
@@ -102,8 +110,8 @@ SELECT link_id, rank, referrer, clicks, earnings FROM r WHERE rank <= 10
 
 
 def link_referrers_job(spark: SparkSession, location: str, period: str = LINK_DEFAULT,
-                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return link_referrers(load_tables(spark, location).link_views, period, as_of)
+                       as_of: str = DEFAULT_AS_OF, owner: int | None = None) -> DataFrame:
+    return link_referrers(_views(load_tables(spark, location), owner), period, as_of)
 
 
 def link_devices(views: DataFrame, period: str | None = LINK_DEFAULT, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -122,8 +130,8 @@ GROUP BY 1, 2
 
 
 def link_devices_job(spark: SparkSession, location: str, period: str = LINK_DEFAULT,
-                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return link_devices(load_tables(spark, location).link_views, period, as_of)
+                     as_of: str = DEFAULT_AS_OF, owner: int | None = None) -> DataFrame:
+    return link_devices(_views(load_tables(spark, location), owner), period, as_of)
 
 
 RECENT_COLUMNS = ["id", "clicked_at", "country", "city", "device_type", "browser", "os", "referrer", "earnings"]
@@ -145,8 +153,8 @@ FROM r WHERE rank <= 10
 """
 
 
-def link_recent_views_job(spark: SparkSession, location: str) -> DataFrame:
-    return link_recent_views(load_tables(spark, location).link_views)
+def link_recent_views_job(spark: SparkSession, location: str, owner: int | None = None) -> DataFrame:
+    return link_recent_views(_views(load_tables(spark, location), owner))
 
 
 def short_url(base_url: str, code: Column) -> Column:
@@ -207,9 +215,10 @@ def link_stats_bundle(links: DataFrame, views: DataFrame, period: str | None = L
 
 
 def link_stats_bundle_job(spark: SparkSession, location: str, period: str = LINK_DEFAULT,
-                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                          as_of: str = DEFAULT_AS_OF, owner: int | None = None) -> DataFrame:
     t = load_tables(spark, location)
-    return link_stats_bundle(t.short_links, t.link_views, period, as_of)
+    links = t.short_links if owner is None else t.short_links.filter(F.col("user_id") == owner)
+    return link_stats_bundle(links, _views(t, owner), period, as_of)
 
 
 SWEEP_AS_OF = "2025-02-08 00:00:00"

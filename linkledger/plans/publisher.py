@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkledger.functions.frames import top_k_per
+from linkledger.functions.frames import page_per, top_k_per, with_group_total
 from linkledger.functions.periods import (
     DEFAULT_AS_OF,
     PUBLISHER_DEFAULT,
@@ -479,9 +479,18 @@ WHERE p.referred_by IS NOT NULL
 """
 
 
-def referral_report_job(spark: SparkSession, location: str, strict: bool = False) -> DataFrame:
+def referral_report_job(spark: SparkSession, location: str, strict: bool = False, page: int | None = None,
+                        limit: int | None = None) -> DataFrame:
+    """The whole report, or with ``page`` that page of it for every referrer."""
     t = load_tables(spark, location)
-    return referral_report(t.publishers, t.short_links, t.referral_ledger, strict)
+    report = referral_report(t.publishers, t.short_links, t.referral_ledger, strict)
+    return report if page is None else referral_pages(report, page, limit)
+
+
+def referral_pages(report: DataFrame, page: int | None = 1, limit: int | None = 10) -> DataFrame:
+    """One page of every referrer's part of the report, newest sign-up first, with the ``total`` of its rows."""
+    order = [F.col("created_at").desc_nulls_last(), F.col("referred_id").desc()]
+    return with_group_total(page_per(report, ["referrer_id"], order, page, limit, 10), report.select("referrer_id"), ["referrer_id"])
 
 
 def user_profiles(publishers: DataFrame, links: DataFrame, referrals: DataFrame) -> DataFrame:
