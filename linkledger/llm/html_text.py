@@ -12,7 +12,9 @@ page, so a text is no template for being copied.
 Markup counts as evidence beside the statistics: elements for menus, headers,
 footers, sidebars, forms and the like are always left out, and nodes within
 ``article`` or ``main`` start from full importance, so that few pages on a host do
-not lose their text.
+not lose their text.  Headings, paragraphs and whatever is inside an article are
+left out for a class name only if all of it says so: ``comments-list`` does, while
+``comment-on-law`` may be what the article is about.
 
 Defined results: null or empty pages have an empty text; pages without a host
 are judged by markup alone; repeated pages get equal texts; malformed markup is
@@ -45,10 +47,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements and class words that mark everything but the article itself.
-ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu svg math canvas audio video object".split())
+ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu svg canvas audio video object".split())
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsored banner cookie cookies consent notice "
                         "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead comment comments "
                         "promo related share social newsletter subscribe popup modal".split())
+# Words that only say that something is a part of the page.
+PART_WORDS = frozenset("area bar block body box container content form group inner item items link links list panel posts "
+                       "section signup site widget wrap wrapper".split())
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
                              "hr main nav ol p pre section table ul".split())
 SAME_CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -58,6 +64,16 @@ ARTICLE_THRESHOLD = 0.02
 PRIOR_PAGES = 10
 
 
+def names_aside(label: str, whole: bool) -> bool:
+    """Whether a class name in ``label`` marks something beside the article; with ``whole``, every word of it must agree."""
+    for name in label.lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        found = words & ASIDE_WORDS
+        if found and (not whole or found != {"header"} and words <= ASIDE_WORDS | PART_WORDS):
+            return True
+    return False
+
+
 class _Element:
     __slots__ = ("tag", "path", "aside", "article", "children")
 
@@ -66,7 +82,8 @@ class _Element:
         self.tag = tag
         self.article = tag in ("article", "main") or bool(parent and parent.article)
         self.aside = (bool(parent and parent.aside) or tag in ASIDE_TAGS or tag == "header" and not self.article
-                      or not ASIDE_WORDS.isdisjoint(words) and tag not in ("html", "body", "article", "main"))
+                      or bool(label) and tag not in ("html", "body", "article", "main")
+                      and names_aside(label, self.article or tag in TEXT_TAGS))
         look = tag + "".join(f".{word}" for word in words if word)
         self.path = f"{parent.path}/{look}" if parent else look
         self.children: list[str] = []

@@ -113,6 +113,14 @@ def test_main_text_leaves_out_templates(spark):
     assert got[100] == "a b < c" and got[101] == got[103] == "" and got[102] == "plain text < 3"
 
 
+def test_class_words_do_not_cut_an_article(spark):
+    html = ("<h2 class='section-header'>Law</h2><p class='notice-period'>A month.</p><div class='comment-on-law'>Why?</div>"
+            "<math><mi>x</mi></math><div class='comments-list'>nice</div><div class='social share'>Tell</div><p class=ad>Buy</p>")
+    rows = [(1, "http://a", f"<article>{html}</article>"), (2, "http://b", f"<main><section>{html}</section></main>")]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert [r.text for r in got] == ["Law A month. Why? x"] * 2
+
+
 def test_copied_pages_keep_their_text(spark):
     rows, want = [], {}
     for tag in ("article", "div"):
