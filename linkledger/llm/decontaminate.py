@@ -8,9 +8,10 @@ Myers' bit-parallel edit distance, which treats the whole item as one integer.
 Texts are compared in lower case with runs of white space as one space.  The
 items are taken in groups of bounded size, and each group passes over all documents.
 
-Defined results: null or empty texts match nothing; items shorter than
-``min_chars`` characters after normalising must occur exactly and as whole words,
-since with edits they would match ordinary prose; repeated documents each match; equal items match under each id;
+An item must be found as whole words, and its budget is a share of its length, so a
+very short one has to occur exactly.
+
+Defined results: null or empty texts match nothing; repeated documents each match; equal items match under each id;
 the place reported for an item in a document is the closest match, the first of equals.
 """
 
@@ -35,42 +36,54 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def closest(pattern: str, masks: dict[str, int], text: str) -> tuple[int, int]:
-    """Least edit distance of ``pattern`` to any part of ``text``, and where the first such part ends."""
-    size = len(pattern)
-    full, top = (1 << size) - 1, 1 << (size - 1)
-    up, down, distance = full, 0, size
-    best, end = size, 0
-    for at, char in enumerate(text, 1):
+def distances(pattern: str, text: str, from_start: bool = False) -> Iterator[int]:
+    """For each character of ``text``, the least edit distance of ``pattern`` to any part that ends with it.
+
+    With ``from_start``, only parts that begin where the text begins count.
+    """
+    masks: dict[str, int] = {}
+    for at, char in enumerate(pattern):
+        masks[char] = masks.get(char, 0) | 1 << at
+    full, top = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
+    up, down, distance = full, 0, len(pattern)
+    for char in text:
         equal = masks.get(char, 0)
         across = (((equal & up) + up) ^ up) | equal | down
         plus, minus = down | ~(across | up) & full, up & across
         distance += bool(plus & top) - bool(minus & top)
-        plus, minus = plus << 1 & full, minus << 1 & full
+        plus, minus = plus << 1 & full | from_start, minus << 1 & full
         diagonal = equal | down
         up, down = minus | ~(diagonal | plus) & full, plus & diagonal
-        if distance < best:
-            best, end = distance, at
-    return best, end
+        yield distance
+
+
+def between_words(text: str, at: int) -> bool:
+    return not (0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum())
+
 
+def closest(pattern: str, text: str, begin: int, stop: int, budget: int) -> tuple[int, int]:
+    """Least distance of ``pattern`` to a part of ``text[begin:stop]`` that ends with a word, and where that part ends.
 
-def whole_words(text: str, start: int, end: int) -> bool:
-    """Whether a part of ``text`` begins and ends at word boundaries."""
-    return not any(text[at - 1].isalnum() and text[at].isalnum() for at in (start, end) if 0 < at < len(text))
+    The place counts only if whole words there, from the first to the last, are within the budget too.
+    The distance is ``budget + 1`` if there is none.
+    """
+    best = (budget + 1, 0)
+    for end, distance in enumerate(distances(pattern, text[begin:stop]), begin + 1):
+        if distance < best[0] and between_words(text, end):
+            backwards = distances(pattern[::-1], text[begin:end][::-1], from_start=True)
+            if any(d <= budget and between_words(text, end - size) for size, d in enumerate(backwards, 1)):
+                best = (distance, end)
+    return best
 
 
 class Matcher:
     """Searches texts for a group of items, given as (id, normalised text)."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
-        self.min_chars = min_chars
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.items, self._pieces = [], {}
         for number, (item_id, text) in enumerate(items):
-            budget = int(len(text) * error_rate) if len(text) >= min_chars else 0
-            masks: dict[str, int] = {}
-            for at, char in enumerate(text):
-                masks[char] = masks.get(char, 0) | 1 << at
-            self.items.append((item_id, text, masks, budget))
+            budget = int(len(text) * error_rate)
+            self.items.append((item_id, text, budget))
             cuts = [piece * len(text) // (budget + 1) for piece in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 self._pieces.setdefault(text[start:end], []).append((number, start))
@@ -87,21 +100,14 @@ class Matcher:
                 places.setdefault(number, set()).add(last + 1 - len(piece) - start)
         found = []
         for number, starts in places.items():
-            item_id, pattern, masks, budget = self.items[number]
-            if len(pattern) < self.min_chars:
-                ends = [start + len(pattern) for start in starts if whole_words(text, start, start + len(pattern))]
-                if ends:
-                    found.append((item_id, 0, min(ends)))
-                continue
+            item_id, pattern, budget = self.items[number]
             best = (budget + 1, 0)
-            searched = -1
+            searched = -budget - 1
             for start in sorted(starts):
                 if start <= searched:
                     continue
                 searched = start + budget
-                begin = max(0, start - budget)
-                distance, end = closest(pattern, masks, text[begin:start + len(pattern) + 2 * budget])
-                best = min(best, (distance, begin + end))
+                best = min(best, closest(pattern, text, max(0, start - budget), start + len(pattern) + 2 * budget, budget))
             if best[0] <= budget:
                 found.append((item_id, *best))
         return found
@@ -123,7 +129,7 @@ def item_groups(items: DataFrame, item_id: str, item_text: str) -> Iterator[list
         yield group
 
 
-def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_chars: int = 40,
+def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05,
                id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """A row per document and item found in it: ids, ``distance`` and ``match_end`` (in the normalised text)."""
@@ -136,7 +142,7 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
         shared = docs.sparkSession.sparkContext.broadcast(group)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(shared.value, error_rate, min_chars)
+            matcher = Matcher(shared.value, error_rate)
             for batch in batches:
                 hits = [(row, *hit) for row, text in enumerate(batch.column(1))
                         for hit in matcher.search(normalised(text.as_py()))]
@@ -155,10 +161,10 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
     return reduce(DataFrame.unionAll, found, none).withColumnsRenamed({"_doc": id_col, "_item": item_id})
 
 
-def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_chars: int = 40,
+def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents in which no item was found, with their own columns."""
-    found = find_items(docs, items, error_rate, min_chars, id_col, text_col).select(*KEYS).distinct()
+    found = find_items(docs, items, error_rate, id_col, text_col).select(*KEYS).distinct()
     keyed = with_row_keys(pack(docs, id_col, text_col), id_col, text_col)
     return unpack(keyed.join(found, list(KEYS), "left_anti"), docs.columns)
 

@@ -42,6 +42,7 @@ GROUPS = 64
 LEAF = 32
 TASK_NGRAMS = 1_500_000
 TEXT_BITS = 12
+GROUP = "_group"
 
 
 def ngram_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +210,7 @@ def _tasks(members: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """Per document: id, row keys, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
+    """Per document: id, row keys, a number of its group, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     limit_batches(docs.sparkSession)
     keys = key_count(percent)
     keyed = with_row_keys(docs.select(id_col, text_col), id_col, text_col)
@@ -262,27 +263,31 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     named = classes.select("node", "id").join(verified, "node", "left").select(
         "node", "id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("id").alias("component_id"))
-    groups = stored(named.join(least, "root").select("node", "component_id"), "ngram-groups")
+    groups = stored(named.join(least, "root").select("node", F.col("root").alias(GROUP), "component_id"), "ngram-groups")
     alone = F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id"))
     return signed.select("id", *KEYS, "n", "node").join(groups, "node", "left").select(
-        F.col("id").alias(id_col), *KEYS, F.col("n").alias("n_shingles"), alone.alias("component_id"))
+        F.col("id").alias(id_col), *KEYS, GROUP, F.col("n").alias("n_shingles"), alone.alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Documents without words are all kept.  Of repeated rows with that id one stays.
+    Where that id is repeated or all are missing, the row's hash decides.  Documents
+    without words are all kept.  Of repeated rows one stays.
     """
     groups = near_duplicate_groups(docs, size, percent, id_col, text_col)
-    gone = groups.where((F.col("n_shingles") > 0) & ~F.col(id_col).eqNullSafe(F.col("component_id"))).select(*KEYS).distinct()
-    left = with_row_keys(pack(docs, id_col, text_col), id_col, text_col).join(gone, list(KEYS), "left_anti")
+    first = F.min(F.struct(F.col(id_col).isNull(), id_col, *KEYS)).alias("first")
+    stays = groups.where("n_shingles > 0").groupBy(GROUP).agg(first).select(
+        *[F.col("first")[key].alias(key) for key in KEYS], F.lit(True).alias("_stays"))
+    found = with_row_keys(pack(docs, id_col, text_col), id_col, text_col).join(stays, list(KEYS), "left")
     repeated = Window.partitionBy(id_col, *KEYS).orderBy(F.lit(0))
     wordless = F.coalesce(F.trim(F.translate(text_col, "\t\n\x0b\x0c\r", "     ")), F.lit("")) == ""
-    return unpack(left.withColumn("_copy", F.row_number().over(repeated)).where((F.col("_copy") == 1) | wordless), docs.columns)
+    left = found.where(F.col("_stays") | wordless).withColumn("_copy", F.row_number().over(repeated))
+    return unpack(left.where((F.col("_copy") == 1) | wordless), docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word n-grams agree to 85% or more."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    return near_duplicate_groups(docs, size=4, percent=85).drop(*KEYS)
+    return near_duplicate_groups(docs, size=4, percent=85).drop(*KEYS, GROUP)

@@ -176,6 +176,43 @@ def test_short_items_are_found_as_whole_words(spark):
     assert got == {(1, 1, 0, 20), (3, 2, 0, 23)}
 
 
+def test_items_match_a_plain_search(spark):
+    draw = random.Random(11)
+
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    def words(count: int) -> str:
+        return " ".join("".join(draw.choice("abc") for _ in range(draw.randrange(1, 6))) for _ in range(count))
+
+    def changed(text: str, count: int) -> str:
+        for _ in range(count):
+            at = draw.randrange(len(text))
+            text = text[:at] + draw.choice(["", "a", "b ", text[at] * 2]) + text[at + 1:]
+        return text
+
+    items = [(n, words(draw.randrange(2, 12))) for n in range(12)] + [(50, None), (51, " "), (0, "a bc a")]
+    docs = [(n, f"{words(3)}{draw.choice(' .x')}{changed(draw.choice(items[:12])[1], draw.randrange(4))}{draw.choice(' ,y')}{words(2)}")
+            for n in range(100, 250)] + [(None, items[3][1]), (7, items[3][1]), (7, items[3][1]), (70, None), (71, "")]
+    want = set()
+    for doc_id, text in docs:
+        text = decontaminate.normalised(text)
+        cuts = [at for at in range(len(text) + 1) if decontaminate.between_words(text, at)]
+        for item_id, item in items:
+            item = decontaminate.normalised(item)
+            budget = int(len(item) * 0.1)
+            if item and any(abs(b - a - len(item)) <= budget and edits(item, text[a:b]) <= budget for a in cuts for b in cuts if a < b):
+                want.add((doc_id, item_id))
+    got = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   spark.createDataFrame(items, "item_id int, text string"), error_rate=0.1).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(want) > 20
+
+
 def test_pipeline_keeps_columns_and_drops_leaks(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     kept = corpus_pipeline.run(spark, sf01)

@@ -104,3 +104,11 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in one_of_each_group(_docs(spark, rows)).collect()) == [2, 5, 6, 7]
     digest = hashlib.sha256((text + " more").encode()).hexdigest()
     assert digest in {hashlib.sha256((r.text or "").encode()).hexdigest() for r in one_of_each_group(_docs(spark, rows)).collect()}
+
+
+def test_one_of_near_copies_without_ids_stays(spark):
+    text = " ".join(f"w{n}" for n in range(60))
+    rows = [(None, text), (None, text + " x"), (None, text + " y"), (None, "other words here"), (None, None), (None, ""),
+            (4, "a b c"), (4, "A b c"), (None, "a B c")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(len(r.text or "") for r in kept) == sorted([0, 0, 5, 16, next(len(r.text) for r in kept if (r.text or "").startswith("w0"))])
