@@ -24,6 +24,7 @@ from linkledger.functions.periods import (
     ts_lit,
 )
 from linkledger.sources.schemas import MONEY
+from linkledger.sources.sinks import write_json, write_parquet
 from linkledger.sources.tables import load_tables
 from linkledger.session import run_folder
 
@@ -424,10 +425,10 @@ def dashboard_documents(flat: DataFrame) -> DataFrame:
 def publisher_dashboard_job(spark: SparkSession, location: str, as_of: str = DEFAULT_AS_OF,
                             out: str | None = None) -> DataFrame:
     """Compute the dashboard, export it as JSON documents (nulls kept) and return the flat rows."""
-    from linkledger.sources.sinks import write_json
-
     t = load_tables(spark, location)
-    flat = publisher_dashboard(t.publishers, t.short_links, t.link_views, t.referral_ledger, as_of)
+    rows = run_folder(spark, "publisher_dashboard_rows")
+    write_parquet(publisher_dashboard(t.publishers, t.short_links, t.link_views, t.referral_ledger, as_of), rows)
+    flat = spark.read.parquet(rows)
     target = out or run_folder(spark, "publisher_dashboard")
     write_json(dashboard_documents(flat), target)
     return flat
